@@ -43,7 +43,7 @@ def _norm(v):
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):
         return pd.Timestamp(v).tz_convert("UTC").value if v.tzinfo else pd.Timestamp(v).tz_localize("UTC").value
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     try:
         if pd.isna(v):
             return None

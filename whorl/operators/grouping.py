@@ -76,3 +76,13 @@ def project_nested(lineage: DataFrame) -> DataFrame:
     """Flat columns pulled out of the nested template record."""
     return lineage.select("group_name", "template_id", F.col("template.subject_id").alias("subject_id"),
                           F.col("template.finger").alias("finger"))
+
+
+def groups_cte(probe_name: str = "probe", probe_fraction: float = 0.001, gallery_name: str = "gallery",
+               gallery_fraction: float = 0.01, seed: int = 42) -> str:
+    """Reference SQL (DuckDB) CTE ``groups`` over CTE ``cur``, for the tests."""
+    def one(name: str, fraction: float) -> str:
+        return (f"SELECT '{name}' AS group_name, template_id FROM cur WHERE xyt IS NOT NULL AND "
+                f"('0x' || substr(md5('{seed}:{name}:' || template_id::VARCHAR), 1, 8))::BIGINT "
+                f"< {fraction!r} * 4294967296")
+    return f"groups AS ({one(probe_name, probe_fraction)} UNION ALL {one(gallery_name, gallery_fraction)})"

@@ -219,3 +219,52 @@ def rank_within_probe(scores: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("probe_id").orderBy(F.col("score").desc(), F.col("gallery_id").asc())
     return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("probe_id", F.col("rank").cast("int").alias("rank"), "gallery_id", "score"))
+
+
+# Reference SQL (DuckDB) for the tests. It states the scorer without buckets: an
+# exact self-join for edges, and the agreement test over every probe edge joined
+# to the gallery edges of equal template pair and length within D_TOL (each
+# probe edge is offered at the seven lengths d-3..d+3, an exact equi-join).
+# Requires CTEs ``minutiae`` (template_id, k, x, y, theta, quality) and ``pairs``.
+EDGES_CTES = f"""
+edge_ends AS (
+  SELECT a.template_id, b.x - a.x AS dx, b.y - a.y AS dy, a.theta AS ta, b.theta AS tb
+  FROM minutiae a JOIN minutiae b ON a.template_id = b.template_id AND a.k <> b.k
+  WHERE a.template_id IN (SELECT probe_id FROM pairs UNION SELECT gallery_id FROM pairs)
+),
+edge_base AS (
+  SELECT template_id, round(sqrt(dx * dx + dy * dy))::INTEGER AS d,
+         ((round(degrees(atan2(dy, dx)))::INTEGER % 360) + 360) % 360 AS phi, ta, tb
+  FROM edge_ends WHERE dx * dx + dy * dy BETWEEN 1 AND {MAX_EDGE_SQ}
+),
+edges AS (
+  SELECT template_id, d, phi, ((ta - phi) % 360 + 360) % 360 AS b1, ((tb - phi) % 360 + 360) % 360 AS b2
+  FROM edge_base
+)"""
+
+# Requires CTEs ``edges`` and ``pairs`` (probe_id, gallery_id); gives ``pair_scores``
+# (probe_id, gallery_id, score, n_agreements) for pairs with any agreement.
+PAIR_SCORES_CTES = f"""
+distinct_pairs AS (SELECT DISTINCT probe_id, gallery_id FROM pairs),
+probe_side AS (
+  SELECT pr.probe_id, pr.gallery_id, e.d + o.o AS dd, e.phi, e.b1, e.b2
+  FROM distinct_pairs pr JOIN edges e ON e.template_id = pr.probe_id,
+       (SELECT unnest(range(-{D_TOL}, {D_TOL} + 1)) AS o) o
+),
+gallery_side AS (
+  SELECT pr.probe_id, pr.gallery_id, e.d, e.phi, e.b1, e.b2
+  FROM distinct_pairs pr JOIN edges e ON e.template_id = pr.gallery_id
+),
+agreeing AS (
+  SELECT p.probe_id, p.gallery_id,
+         ((((g.phi - p.phi) % 360 + 360) % 360 + {BIN_OFFSET}) % 360) // {BIN_WIDTH} AS bin
+  FROM probe_side p JOIN gallery_side g
+    ON p.probe_id = g.probe_id AND p.gallery_id = g.gallery_id AND p.dd = g.d
+  WHERE least(abs(p.b1 - g.b1), 360 - abs(p.b1 - g.b1)) <= {ANGLE_TOL}
+    AND least(abs(p.b2 - g.b2), 360 - abs(p.b2 - g.b2)) <= {ANGLE_TOL}
+),
+bin_votes AS (SELECT probe_id, gallery_id, bin, count(*) AS votes FROM agreeing GROUP BY ALL),
+pair_scores AS (
+  SELECT probe_id, gallery_id, (max(votes) // 2)::INTEGER AS score, sum(votes)::BIGINT AS n_agreements
+  FROM bin_votes GROUP BY ALL
+)"""

@@ -177,7 +177,7 @@ FROM templates
 QUALIFY row_number() OVER (PARTITION BY template_id ORDER BY extracted_at DESC) = 1
 """
 
-_LINES_SQL = """
+MINUTIAE_CTES = """
 cur AS (""" + CURRENT_TEMPLATES_SQL + """),
 raw_lines AS (
   SELECT template_id, unnest(string_split(xyt, chr(10))) AS raw,
@@ -211,9 +211,9 @@ minutiae AS (
   FROM checked WHERE valid
 )"""
 
-EXPLODE_MINUTIAE_SQL = "WITH " + _LINES_SQL + "\nSELECT * FROM minutiae"
+EXPLODE_MINUTIAE_SQL = "WITH " + MINUTIAE_CTES + "\nSELECT * FROM minutiae"
 
-_VALIDATION_SQL = """,
+VALIDATION_CTES = """,
 counts AS (
   SELECT template_id, count(*) FILTER (WHERE valid) AS n_valid, count(*) FILTER (WHERE NOT valid) AS n_invalid
   FROM checked GROUP BY template_id
@@ -227,9 +227,9 @@ validation AS (
   FROM cur c LEFT JOIN counts n USING (template_id)
 )"""
 
-TEMPLATE_VALIDATION_SQL = "WITH " + _LINES_SQL + _VALIDATION_SQL + "\nSELECT * FROM validation"
+TEMPLATEVALIDATION_CTES = "WITH " + MINUTIAE_CTES + VALIDATION_CTES + "\nSELECT * FROM validation"
 
-MINUTIAE_STATS_SQL = "WITH " + _LINES_SQL + """,
+MINUTIAE_STATS_SQL = "WITH " + MINUTIAE_CTES + """,
 agg AS (
   SELECT template_id, count(*) AS n, avg(quality) AS mq, min(x) AS min_x, max(x) AS max_x,
          min(y) AS min_y, max(y) AS max_y
@@ -240,12 +240,12 @@ SELECT c.template_id, coalesce(a.n, 0)::INTEGER AS n_minutiae, a.mq::DOUBLE AS m
 FROM cur c LEFT JOIN agg a USING (template_id)
 """
 
-BEST_MINUTIAE_SQL = "WITH " + _LINES_SQL + """
+BEST_MINUTIAE_SQL = "WITH " + MINUTIAE_CTES + """
 SELECT template_id, k, x, y, theta, quality FROM minutiae
 QUALIFY row_number() OVER (PARTITION BY template_id ORDER BY quality DESC, k) <= 150
 """
 
-ENROLMENT_COVERAGE_SQL = "WITH " + _LINES_SQL + _VALIDATION_SQL + """
+ENROLMENT_COVERAGE_SQL = "WITH " + MINUTIAE_CTES + VALIDATION_CTES + """
 SELECT c.subject_id, count(*)::INTEGER AS n_templates, count(DISTINCT c.finger)::INTEGER AS n_fingers,
        count(*) FILTER (WHERE v.status = 'ok')::INTEGER AS n_usable,
        list_sort(list_distinct(list(c.site))) AS sites

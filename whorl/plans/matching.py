@@ -154,3 +154,114 @@ def approx_identify(spark: SparkSession, root: str, k: int = 10, candidates: int
     probes = searches.group_side(groups, current, "probe", [])
     gallery = with_minutiae(current.where(F.col("xyt").isNotNull()), ["template_id"])
     return searches.approx_identify(probes, gallery, k, candidates)
+
+
+# Reference SQL (DuckDB) for the tests, over the input tables.
+from whorl.operators.grouping import groups_cte  # noqa: E402
+from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES  # noqa: E402
+from whorl.operators.templates import MINUTIAE_CTES  # noqa: E402
+
+_GROUP_PAIRS = (MINUTIAE_CTES + ",\n" + groups_cte() + """,
+pairs AS (
+  SELECT p.template_id AS probe_id, g.template_id AS gallery_id
+  FROM groups p JOIN groups g ON p.group_name = 'probe' AND g.group_name = 'gallery'
+),""" + EDGES_CTES + "," + PAIR_SCORES_CTES + """,
+scores AS (
+  SELECT pr.probe_id, pr.gallery_id, coalesce(s.score, 0)::INTEGER AS score
+  FROM pairs pr LEFT JOIN pair_scores s USING (probe_id, gallery_id)
+)""")
+
+MAKE_GROUPS_SQL = "WITH " + MINUTIAE_CTES + ",\n" + groups_cte() + "\nSELECT * FROM groups"
+
+PAIR_ALL_SQL = "WITH " + _GROUP_PAIRS + "\nSELECT probe_id, gallery_id FROM pairs"
+
+MATCH_GROUPS_SQL = "WITH " + _GROUP_PAIRS + "\nSELECT * FROM scores"
+
+MATCH_REPORT_SQL = "WITH " + _GROUP_PAIRS + """
+SELECT (row_number() OVER (ORDER BY score DESC, probe_id, gallery_id))::INTEGER AS rank,
+       probe_id AS probe, gallery_id AS gallery, score
+FROM scores ORDER BY score DESC, probe_id, gallery_id LIMIT 10
+"""
+
+IDENTIFY_SQL = "WITH " + _GROUP_PAIRS + """
+SELECT probe_id, rank::INTEGER AS rank, gallery_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY score DESC, gallery_id) AS rank FROM scores
+) WHERE rank <= 10
+"""
+
+CANDIDATE_PAIRS_SQL = "WITH " + _GROUP_PAIRS + "\nSELECT probe_id, gallery_id, n_agreements FROM pair_scores"
+
+WITH_LINEAGE_SQL = "WITH " + MINUTIAE_CTES + ",\n" + groups_cte() + """
+SELECT g.group_name, g.template_id,
+       {'template_id': c.template_id, 'subject_id': c.subject_id, 'finger': c.finger,
+        'impression': c.impression, 'site': c.site, 'capture': c.capture, 'extractor': c.extractor,
+        'extracted_at': c.extracted_at, 'xyt': c.xyt} AS template
+FROM groups g JOIN cur c USING (template_id)
+"""
+
+PROJECT_NESTED_SQL = "WITH " + MINUTIAE_CTES + ",\n" + groups_cte() + """
+SELECT g.group_name, g.template_id, c.subject_id, c.finger FROM groups g JOIN cur c USING (template_id)
+"""
+
+_MATE_PAIRS = (MINUTIAE_CTES + """,
+pairs AS (
+  SELECT p.template_id AS probe_id, g.template_id AS gallery_id, p.subject_id, p.finger
+  FROM cur p JOIN cur g ON p.subject_id = g.subject_id AND p.finger = g.finger
+                       AND p.template_id <> g.template_id
+),""" + EDGES_CTES + "," + PAIR_SCORES_CTES + """,
+scores AS (
+  SELECT pr.probe_id, pr.gallery_id, pr.subject_id, pr.finger, coalesce(s.score, 0)::INTEGER AS score
+  FROM pairs pr LEFT JOIN pair_scores s USING (probe_id, gallery_id)
+)""")
+
+SCORE_PAIRS_SQL = "WITH " + _MATE_PAIRS + "\nSELECT probe_id, gallery_id, score FROM scores"
+
+MATE_SCORE_SUMMARY_SQL = "WITH " + _MATE_PAIRS + """
+SELECT subject_id, finger, count(*) AS n_pairs, min(score) AS min_score, max(score) AS max_score,
+       avg(score)::DOUBLE AS mean_score
+FROM scores GROUP BY subject_id, finger
+"""
+
+RANK_IDENTIFICATION_SQL = "WITH " + _GROUP_PAIRS + """,
+labelled AS (
+  SELECT s.*, s.probe_id = s.gallery_id AS is_self,
+         s.probe_id <> s.gallery_id AND p.subject_id = g.subject_id AND p.finger = g.finger AS is_mate
+  FROM scores s JOIN cur p ON p.template_id = s.probe_id JOIN cur g ON g.template_id = s.gallery_id
+),
+best AS (SELECT probe_id, max(score) AS best FROM labelled WHERE is_mate GROUP BY probe_id),
+ranked AS (
+  SELECT b.probe_id, 1 + count(*) FILTER (WHERE NOT l.is_self AND NOT l.is_mate AND l.score >= b.best) AS rank
+  FROM best b JOIN labelled l USING (probe_id) GROUP BY b.probe_id
+),
+grid AS (SELECT unnest(range(1, 11)) AS r)
+SELECT r::INTEGER AS r,
+       CASE WHEN (SELECT count(*) FROM ranked) > 0
+            THEN (SELECT count(*) FROM ranked WHERE rank <= r)::DOUBLE / (SELECT count(*) FROM ranked) END AS rate,
+       (SELECT count(*) FROM ranked)::BIGINT AS n_probes
+FROM grid
+"""
+
+_GALLERY_DEDUP = (MINUTIAE_CTES + ",\n" + groups_cte() + """,
+gal AS (SELECT c.* FROM cur c JOIN groups g USING (template_id) WHERE g.group_name = 'gallery'),
+pairs AS (
+  SELECT a.template_id AS probe_id, b.template_id AS gallery_id, a.subject_id AS subject_a, b.subject_id AS subject_b
+  FROM gal a JOIN gal b ON a.finger = b.finger AND a.subject_id <> b.subject_id AND a.template_id < b.template_id
+),""" + EDGES_CTES + "," + PAIR_SCORES_CTES + """,
+dups AS (
+  SELECT pr.probe_id AS template_a, pr.gallery_id AS template_b, pr.subject_a, pr.subject_b, s.score
+  FROM pairs pr JOIN pair_scores s USING (probe_id, gallery_id) WHERE s.score >= 40
+)""")
+
+GALLERY_DEDUP_SQL = "WITH " + _GALLERY_DEDUP + "\nSELECT * FROM dups"
+
+IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE " + _GALLERY_DEDUP + """,
+nodes AS (SELECT DISTINCT subject_id FROM gal),
+links AS (SELECT subject_a AS s, subject_b AS t FROM dups UNION SELECT subject_b, subject_a FROM dups),
+reach(s, t) AS (
+  SELECT subject_id, subject_id FROM nodes
+  UNION
+  SELECT r.s, l.t FROM reach r JOIN links l ON l.s = r.t
+),
+comp AS (SELECT s AS subject_id, min(t) AS cluster_id FROM reach GROUP BY s)
+SELECT subject_id, cluster_id, (count(*) OVER (PARTITION BY cluster_id))::INTEGER AS cluster_size FROM comp
+"""
