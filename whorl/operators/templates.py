@@ -227,7 +227,7 @@ validation AS (
   FROM cur c LEFT JOIN counts n USING (template_id)
 )"""
 
-TEMPLATEVALIDATION_CTES = "WITH " + MINUTIAE_CTES + VALIDATION_CTES + "\nSELECT * FROM validation"
+TEMPLATE_VALIDATION_SQL = "WITH " + MINUTIAE_CTES + VALIDATION_CTES + "\nSELECT * FROM validation"
 
 MINUTIAE_STATS_SQL = "WITH " + MINUTIAE_CTES + """,
 agg AS (
