@@ -15,6 +15,14 @@ touch, then the exact test is applied. Bucket widths are at least the
 tolerance windows, so no agreeing combination is lost, and each one is found
 exactly once. Everything stays in built-in expressions, joins and
 aggregations: no Python runs per row.
+
+Every edge appears in both directions, and reversing both edges of an
+agreeing combination gives another agreeing combination in the same rotation
+bin. So the gallery keeps one direction of each edge (``a`` before ``b`` in the
+template) while the probe keeps both: each bin then counts exactly half of its
+full votes, which is the score itself (the largest full count div 2). This
+halves the gallery rows and the join output. Reversal is exact: for every
+possible offset the rounded reversed angle is the rounded angle plus 180.
 """
 
 from __future__ import annotations
@@ -40,6 +48,9 @@ ANGLE_BUCKETS = 360 // ANGLE_BUCKET
 # search; above it both sides are shuffled on the bucket key instead.
 BROADCAST_EDGE_ROWS = 2_000_000
 
+# Largest distinct pair list broadcast when scoring listed pairs.
+BROADCAST_PAIR_ROWS = 1_000_000
+
 
 def spread(df: DataFrame, key: str = "template_id") -> DataFrame:
     """Hash-spread rows by ``key`` over ``spark.sql.shuffle.partitions`` tasks.
@@ -57,9 +68,12 @@ def _bucket(d: Column, b1: Column, b2: Column) -> Column:
     return (d * (ANGLE_BUCKETS * ANGLE_BUCKETS) + b1 * ANGLE_BUCKETS + b2).cast("int")
 
 
-def template_edges(with_m: DataFrame, keys: list[str]) -> DataFrame:
+def template_edges(with_m: DataFrame, keys: list[str], one_direction: bool = True) -> DataFrame:
     """Edges of every row's minutiae array ``m``, carrying the columns ``keys``.
 
+    With ``one_direction`` only the direction with ``a`` before ``b`` is kept;
+    ``both_directions`` restores the other.
+
     Both ends come from the row's own array (two generators, no join). Each
     template yields hundreds of edges from one short row, so the rows are first
     spread first (see ``spread``).
@@ -70,7 +84,10 @@ def template_edges(with_m: DataFrame, keys: list[str]) -> DataFrame:
     dy = F.col("b.y") - F.col("a.y")
     d2 = dx * dx + dy * dy
     phi = F.pmod(F.round(F.degrees(F.atan2(dy, dx))).cast("int"), F.lit(360))
-    edges = (ab.where(d2.between(1, MAX_EDGE_SQ))
+    keep = d2.between(1, MAX_EDGE_SQ)
+    if one_direction:
+        keep = keep & (F.col("ka") < F.col("kb"))
+    edges = (ab.where(keep)
              .select(*keys,
                      F.round(F.sqrt(d2)).cast("int").alias("d"),
                      phi.alias("phi"), F.col("a.theta").alias("ta"), F.col("b.theta").alias("tb")))
@@ -79,6 +96,17 @@ def template_edges(with_m: DataFrame, keys: list[str]) -> DataFrame:
                         F.pmod(F.col("tb") - F.col("phi"), F.lit(360)).alias("b2"))
 
 
+def both_directions(edges: DataFrame) -> DataFrame:
+    """One-direction edges plus their reversals: (d, phi + 180, b2 - 180, b1 - 180)."""
+    keys = [c for c in edges.columns if c not in ("d", "phi", "b1", "b2")]
+    flipped = F.struct(F.col("d"), F.pmod(F.col("phi") + 180, F.lit(360)).alias("phi"),
+                       F.pmod(F.col("b2") + 180, F.lit(360)).alias("b1"),
+                       F.pmod(F.col("b1") + 180, F.lit(360)).alias("b2"))
+    forward = F.struct("d", "phi", "b1", "b2")
+    return edges.select(*keys, F.explode(F.array(forward, flipped)).alias("_e")).select(
+        *keys, "_e.d", "_e.phi", "_e.b1", "_e.b2")
+
+
 def gallery_buckets(edges: DataFrame) -> DataFrame:
     """Gallery edges with the one bucket each belongs to."""
     bucket = _bucket(F.floor(F.col("d") / D_BUCKET), F.floor(F.col("b1") / ANGLE_BUCKET), F.floor(F.col("b2") / ANGLE_BUCKET))
@@ -124,10 +152,14 @@ def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
 
 
 def votes_to_scores(votes: DataFrame) -> DataFrame:
-    """Per pair: the largest bin's votes div 2 and the total number of agreements."""
+    """Per pair: the score and the total number of agreements.
+
+    ``votes`` count one-direction gallery edges, half of each bin's full votes,
+    so the largest of them is the score and twice their sum the agreements.
+    """
     return votes.groupBy("probe_id", "gallery_id").agg(
-        F.floor(F.max("votes") / 2).cast("int").alias("score"),
-        F.sum("votes").alias("n_agreements"))
+        F.max("votes").cast("int").alias("score"),
+        (F.sum("votes") * 2).alias("n_agreements"))
 
 
 def _bin_votes(agreeing: DataFrame) -> DataFrame:
@@ -152,7 +184,7 @@ def block_votes(probes: DataFrame, gallery: DataFrame, block: list[str],
     """
     cols = ["d", "phi", "b1", "b2", "bucket"]
     keys = ["template_id", *block, *(carry or [])]
-    pe = _prefixed(probe_buckets(template_edges(probes, keys)), "p_", [*keys, *cols])
+    pe = _prefixed(probe_buckets(both_directions(template_edges(probes, keys))), "p_", [*keys, *cols])
     ge = _prefixed(gallery_buckets(template_edges(gallery, keys)), "g_", [*keys, *cols])
     if broadcast_probes is None:
         broadcast_probes = pe.count() <= BROADCAST_EDGE_ROWS
@@ -161,7 +193,7 @@ def block_votes(probes: DataFrame, gallery: DataFrame, block: list[str],
     else:
         # Size estimates of exploded edges are far below their real size; never
         # let the planner broadcast them unchecked.
-        pe, ge = pe.hint("shuffle_merge"), ge.hint("shuffle_merge")
+        pe, ge = pe.hint("shuffle_hash"), ge.hint("shuffle_hash")
     cond = F.col("p_bucket") == F.col("g_bucket")
     for b in block:
         cond = cond & (F.col("p_" + b) == F.col("g_" + b))
@@ -189,11 +221,15 @@ def listed_pair_votes(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
         "template_id", "left_semi")
     edges = template_edges(wanted, ["template_id"])
     ge = _prefixed(gallery_buckets(edges), "g_", ["template_id", *cols])
-    pe = _prefixed(probe_buckets(edges), "p_", ["template_id", *cols])
-    # Exploded edges are far larger than their size estimates; shuffle, never
-    # broadcast them unchecked.
-    gallery_side = ids.join(ge.hint("shuffle_merge"), ids.gallery_id == ge.g_template_id)
-    joined = gallery_side.join(pe.hint("shuffle_merge"), (F.col("probe_id") == F.col("p_template_id"))
+    pe = _prefixed(probe_buckets(both_directions(edges)), "p_", ["template_id", *cols])
+    # Exploded edges are far larger than their size estimates: never let the
+    # planner broadcast them. The pair list is broadcast only below a counted
+    # size, so the gallery edges then need no shuffle of their own.
+    if ids.count() <= BROADCAST_PAIR_ROWS:
+        gallery_side = ge.join(F.broadcast(ids), F.col("gallery_id") == F.col("g_template_id"))
+    else:
+        gallery_side = ids.join(ge.hint("shuffle_hash"), F.col("gallery_id") == F.col("g_template_id"))
+    joined = gallery_side.join(pe.hint("shuffle_hash"), (F.col("probe_id") == F.col("p_template_id"))
                                & (F.col("g_bucket") == F.col("p_bucket")))
     return votes_to_scores(_bin_votes(joined.where(agreement())))
 

@@ -137,21 +137,24 @@ def impostor_quantiles(kinded: DataFrame, quantiles: tuple[float, ...] = QUANTIL
 
 
 def versions_as_of(requests: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per request: the version key and xyt of each template in force at requested_at.
+    """Per request: the key and xyt of each template's version in force at requested_at.
 
     An as-of join: each side joins only its own template's deliveries (a handful
     of versions), keeps those not after the request, and takes the latest with
-    a partially aggregated max. ``*_version`` is null when no version qualifies.
+    a partially aggregated max. A version's key is its template id and delivery
+    time, so requests naming the same version share one scoring. The key is
+    null when no version qualifies.
     """
     def side(id_col: str, prefix: str) -> DataFrame:
         v = templates.select(F.col("template_id").alias(id_col), F.col("extracted_at").alias("_at"),
-                             F.col("xyt").alias("_xyt"))
+                             F.col("xyt").alias("_xyt")).dropDuplicates([id_col, "_at"])
         joined = requests.select("request_id", id_col, "requested_at").join(v, id_col).where(
             F.col("_at") <= F.col("requested_at"))
-        best = joined.groupBy("request_id").agg(F.max(F.struct("_at", "_xyt")).alias("_b"))
+        best = joined.groupBy("request_id", id_col).agg(F.max(F.struct("_at", "_xyt")).alias("_b"))
         return best.select(
             "request_id",
-            F.concat_ws(":", F.col("request_id").cast("string"), F.lit(prefix)).alias(f"{prefix}_version"),
+            F.concat_ws(":", F.col(id_col).cast("string"), F.unix_micros("_b._at").cast("string"))
+            .alias(f"{prefix}_version"),
             F.col("_b._xyt").alias(f"{prefix}_xyt"))
     return (requests.select("request_id").join(side("probe_template_id", "p"), "request_id", "left")
             .join(side("gallery_template_id", "g"), "request_id", "left"))
@@ -160,8 +163,7 @@ def versions_as_of(requests: DataFrame, templates: DataFrame) -> DataFrame:
 def verify_as_of(dedup: DataFrame, templates: DataFrame, verified: DataFrame) -> DataFrame:
     """Scores against the template versions in force at request time.
 
-    Each (request, side) version gets its own key, so the listed-pair scorer
-    compares exactly the two versions; ``changed`` flags a differing score or
+    The listed-pair scorer compares the two version keys; ``changed`` flags a differing score or
     exactly one null compared with ``verified``.
     """
     from whorl.operators.matching import score_listed_pairs
@@ -171,7 +173,8 @@ def verify_as_of(dedup: DataFrame, templates: DataFrame, verified: DataFrame) ->
     versions = versions_as_of(req, templates)
     usable = versions.where(F.col("p_xyt").isNotNull() & F.col("g_xyt").isNotNull())
     texts = (usable.select(F.col("p_version").alias("template_id"), F.col("p_xyt").alias("xyt"))
-             .unionByName(usable.select(F.col("g_version").alias("template_id"), F.col("g_xyt").alias("xyt"))))
+             .unionByName(usable.select(F.col("g_version").alias("template_id"), F.col("g_xyt").alias("xyt")))
+             .dropDuplicates(["template_id"]))
     pairs = usable.select("request_id", F.col("p_version").alias("probe_id"), F.col("g_version").alias("gallery_id"))
     scored = score_listed_pairs(pairs, with_minutiae(texts, ["template_id"]))
     joined = (verified.select("request_id", F.col("score").alias("latest"))
