@@ -18,17 +18,18 @@ TEMPLATE_COLUMNS = ["template_id", "subject_id", "finger", "impression", "site",
 MINUTIAE_CAP = 150
 
 
-def latest_by_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+def latest_by_key(df: DataFrame, key: str | list[str], order: str, columns: list[str]) -> DataFrame:
+    """One row per ``key`` (a column or columns): the row with the greatest ``order``.
 
     Written as ``max(struct(order, ...))`` so Spark aggregates partially before the
     shuffle: redeliveries of one key collapse map-side, and a hot key never
     gathers all its rows into one task.
     """
-    rest = [c for c in columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in columns if c not in (*keys, order)]
     best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest])).alias("_best")
-    return (df.groupBy(key).agg(best)
-            .select(key, F.col("_best._o").alias(order), *[F.col(f"_best.{c}").alias(c) for c in rest])
+    return (df.groupBy(*keys).agg(best)
+            .select(*keys, F.col("_best._o").alias(order), *[F.col(f"_best.{c}").alias(c) for c in rest])
             .select(*columns))
 
 

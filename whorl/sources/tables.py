@@ -138,7 +138,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 BUCKET_COLUMN = "_bucket"
 
 
-def merge_latest(updates: DataFrame, path: str, key: str, order: str, columns: list[str],
+def merge_latest(updates: DataFrame, path: str, key: str | list[str], order: str, columns: list[str],
                  buckets: int = 64) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``: per ``key``, greatest ``order`` wins.
 
@@ -151,14 +151,15 @@ def merge_latest(updates: DataFrame, path: str, key: str, order: str, columns: l
     from whorl.operators.templates import latest_by_key
 
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    keys = [key] if isinstance(key, str) else list(key)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     upd = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket)
     if path_exists(spark, path):
         touched = upd.select(BUCKET_COLUMN).distinct()
         # At most ``buckets`` distinct values: a bounded broadcast.
         old = spark.read.parquet(path).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
         upd = old.select(*columns, BUCKET_COLUMN).unionByName(upd)
-    merged = latest_by_key(upd, key, order, [*columns, BUCKET_COLUMN]).checkpoint()
+    merged = latest_by_key(upd, keys, order, [*columns, BUCKET_COLUMN]).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
     return spark.read.parquet(path).select(*columns)
