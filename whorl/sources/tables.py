@@ -129,6 +129,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df``'s rows to the table at ``path`` (created when absent); return a reader of it."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
