@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whorl.operators import grouping, searches
-from whorl.operators.matching import with_zero_scores
+from whorl.operators.grouping import groups_cte
+from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES, with_zero_scores
+from whorl.operators.templates import MINUTIAE_CTES, with_minutiae
 from whorl.plans.common import log, output_dir, templates_current, write_observed
 from whorl.sources.tables import read_table, table_path
-from whorl.operators.templates import with_minutiae
 
 DEFAULT_GROUPS = dict(probe_name="probe", probe_fraction=0.001,
                       gallery_name="gallery", gallery_fraction=0.01, seed=42)
@@ -157,9 +157,6 @@ def approx_identify(spark: SparkSession, root: str, k: int = 10, candidates: int
 
 
 # Reference SQL (DuckDB) for the tests, over the input tables.
-from whorl.operators.grouping import groups_cte  # noqa: E402
-from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES  # noqa: E402
-from whorl.operators.templates import MINUTIAE_CTES  # noqa: E402
 
 _GROUP_PAIRS = (MINUTIAE_CTES + ",\n" + groups_cte() + """,
 pairs AS (

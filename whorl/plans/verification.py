@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from whorl.operators import requests as rq
 from whorl.operators import verification as vf
+from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES
+from whorl.operators.templates import MINUTIAE_CTES
 from whorl.plans.common import output_dir, requests_dedup, templates_current, write_observed
 from whorl.sources.tables import read_table, table_path
 
@@ -91,8 +93,6 @@ def verify_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the tests, over the input tables.
-from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES  # noqa: E402
-from whorl.operators.templates import MINUTIAE_CTES  # noqa: E402
 
 _STRIP = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
