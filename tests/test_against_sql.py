@@ -39,6 +39,7 @@ CASES = [
     (verification.error_rates, verification.ERROR_RATES_SQL, ["sf0.001"]),
     (verification.station_error_rates, verification.STATION_ERROR_RATES_SQL, ["sf0.001"]),
     (verification.verify_decisions, verification.VERIFY_DECISIONS_SQL, ["sf0.001"]),
+    (verification.verify_as_of, verification.VERIFY_AS_OF_SQL, ["sf0.001"]),
     (legacy.decode_cells, legacy.DECODE_CELLS_SQL, ["odd"]),
     (legacy.utf8_column, legacy.UTF8_COLUMN_SQL, ["odd"]),
     (legacy.int_be_column, legacy.INT_BE_COLUMN_SQL, ["odd"]),

@@ -137,47 +137,73 @@ def impostor_quantiles(kinded: DataFrame, quantiles: tuple[float, ...] = QUANTIL
 
 
 def versions_as_of(requests: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per request: the key and xyt of each template's version in force at requested_at.
-
-    An as-of join: each side joins only its own template's deliveries (a handful
-    of versions), keeps those not after the request, and takes the latest with
-    a partially aggregated max. A version's key is its template id and delivery
-    time, so requests naming the same version share one scoring. The key is
-    null when no version qualifies.
+    """Per request: the key of each side's template version in force at requested_at.
+
+    An as-of join on keys alone: each side joins only its own template's
+    delivery times (a handful per template), keeps those not after the request
+    and takes the latest with a partially aggregated max. A version's key is its
+    template id and delivery time, so requests naming the same version share
+    one scoring, and no template text moves with the requests. The key is null
+    when no version qualifies.
     """
+    deliveries = templates.select("template_id", "extracted_at").distinct()
+
     def side(id_col: str, prefix: str) -> DataFrame:
-        v = templates.select(F.col("template_id").alias(id_col), F.col("extracted_at").alias("_at"),
-                             F.col("xyt").alias("_xyt")).dropDuplicates([id_col, "_at"])
+        v = deliveries.select(F.col("template_id").alias(id_col), F.col("extracted_at").alias("_at"))
         joined = requests.select("request_id", id_col, "requested_at").join(v, id_col).where(
             F.col("_at") <= F.col("requested_at"))
-        best = joined.groupBy("request_id", id_col).agg(F.max(F.struct("_at", "_xyt")).alias("_b"))
-        return best.select(
-            "request_id",
-            F.concat_ws(":", F.col(id_col).cast("string"), F.unix_micros("_b._at").cast("string"))
-            .alias(f"{prefix}_version"),
-            F.col("_b._xyt").alias(f"{prefix}_xyt"))
+        best = joined.groupBy("request_id", id_col).agg(F.max("_at").alias("_at"))
+        return best.select("request_id", version_key(F.col(id_col), F.col("_at")).alias(f"{prefix}_version"))
     return (requests.select("request_id").join(side("probe_template_id", "p"), "request_id", "left")
             .join(side("gallery_template_id", "g"), "request_id", "left"))
 
 
+def version_key(template_id, extracted_at):
+    """``"<template_id>:<extracted_at in microseconds>"``: one delivered version of a template."""
+    return F.concat_ws(":", template_id.cast("string"), F.unix_micros(extracted_at).cast("string"))
+
+
 def verify_as_of(dedup: DataFrame, templates: DataFrame, verified: DataFrame) -> DataFrame:
     """Scores against the template versions in force at request time.
 
-    The listed-pair scorer compares the two version keys; ``changed`` flags a differing score or
-    exactly one null compared with ``verified``.
+    ``verified`` holds each request's score against the latest versions. A
+    request whose two as-of versions are both the latest ones keeps that score;
+    only requests naming an older version are scored again, by the listed-pair
+    scorer on version keys. ``changed`` flags a differing score or exactly one
+    null compared with ``verified``.
     """
     from whorl.operators.matching import score_listed_pairs
     from whorl.operators.templates import with_minutiae
 
     req = dedup.where(F.col("gallery_template_id").isNotNull())
     versions = versions_as_of(req, templates)
-    usable = versions.where(F.col("p_xyt").isNotNull() & F.col("g_xyt").isNotNull())
-    texts = (usable.select(F.col("p_version").alias("template_id"), F.col("p_xyt").alias("xyt"))
-             .unionByName(usable.select(F.col("g_version").alias("template_id"), F.col("g_xyt").alias("xyt")))
+    keyed = (versions.where(F.col("p_version").isNotNull() & F.col("g_version").isNotNull())
+             .join(req.select("request_id", "probe_template_id", "gallery_template_id"), "request_id"))
+    latest = templates.groupBy("template_id").agg(
+        version_key(F.col("template_id"), F.max("extracted_at")).alias("latest_version"))
+    keyed = (keyed.join(latest.select(F.col("template_id").alias("probe_template_id"),
+                                      F.col("latest_version").alias("p_latest")), "probe_template_id")
+             .join(latest.select(F.col("template_id").alias("gallery_template_id"),
+                                 F.col("latest_version").alias("g_latest")), "gallery_template_id"))
+    current = (F.col("p_version") == F.col("p_latest")) & (F.col("g_version") == F.col("g_latest"))
+    same = keyed.where(current).select("request_id", F.lit(True).alias("_same"))
+    older = keyed.where(~current)
+    # Texts of the versions an older-version request needs: one row per version
+    # key (copies of a delivery are equal), joined once rather than per request.
+    needed = (older.select(F.col("p_version").alias("template_id"))
+              .unionByName(older.select(F.col("g_version").alias("template_id"))).distinct())
+    texts = (templates.where(F.col("xyt").isNotNull())
+             .select(version_key(F.col("template_id"), F.col("extracted_at")).alias("template_id"), "xyt")
+             .join(needed, "template_id", "left_semi")
              .dropDuplicates(["template_id"]))
-    pairs = usable.select("request_id", F.col("p_version").alias("probe_id"), F.col("g_version").alias("gallery_id"))
-    scored = score_listed_pairs(pairs, with_minutiae(texts, ["template_id"]))
+    usable_ids = texts.select("template_id")
+    pairs = (older.select("request_id", F.col("p_version").alias("probe_id"), F.col("g_version").alias("gallery_id"))
+             .join(usable_ids.withColumnRenamed("template_id", "probe_id"), "probe_id", "left_semi")
+             .join(usable_ids.withColumnRenamed("template_id", "gallery_id"), "gallery_id", "left_semi"))
+    rescored = score_listed_pairs(pairs, with_minutiae(texts, ["template_id"]))
     joined = (verified.select("request_id", F.col("score").alias("latest"))
-              .join(scored.select("request_id", "score"), "request_id", "left"))
-    changed = (~F.col("score").eqNullSafe(F.col("latest")))
-    return joined.select("request_id", "score", changed.alias("changed"))
+              .join(rescored.select("request_id", F.col("score").alias("_older")), "request_id", "left")
+              .join(same, "request_id", "left"))
+    score = F.when(F.col("_same"), F.col("latest")).otherwise(F.col("_older"))
+    return joined.select("request_id", score.cast("int").alias("score"),
+                         (~score.eqNullSafe(F.col("latest"))).alias("changed"))

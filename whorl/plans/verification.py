@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from whorl.operators import requests as rq
 from whorl.operators import verification as vf
 from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES
-from whorl.operators.templates import MINUTIAE_CTES
+from whorl.operators.templates import CURRENT_TEMPLATES_SQL, MINUTIAE_CTES
 from whorl.plans.common import output_dir, requests_dedup, templates_current, write_observed
 from whorl.sources.tables import read_table, table_path
 
@@ -164,6 +164,31 @@ kinded AS (
 
 VERIFY_PAIRS_SQL = "WITH " + VERIFIED_CTES + "\nSELECT * FROM verified"
 
+# The same scoring over template versions: each (template_id, extracted_at) is a
+# version keyed "id:micros", and each request names the latest version of each
+# side not after requested_at (ASOF join); null when none qualifies.
+_VERSIONS_CUR = """cur AS (
+  SELECT DISTINCT template_id::VARCHAR || ':' || epoch_us(extracted_at)::VARCHAR AS template_id,
+         subject_id, finger, xyt
+  FROM templates
+)"""
+_AS_OF_DEDUP = DEDUP_CTES.replace("dedup AS (", "dedup_ids AS (", 1) + """,
+versions AS (SELECT DISTINCT template_id, extracted_at FROM templates),
+dedup AS (
+  SELECT d.request_id, d.station,
+         p.template_id::VARCHAR || ':' || epoch_us(p.extracted_at)::VARCHAR AS probe_template_id,
+         g.template_id::VARCHAR || ':' || epoch_us(g.extracted_at)::VARCHAR AS gallery_template_id,
+         d.purpose, d.requested_at, d.received_at, d.n_rows
+  FROM dedup_ids d
+  ASOF LEFT JOIN versions p ON p.template_id = d.probe_template_id AND d.requested_at >= p.extracted_at
+  ASOF LEFT JOIN versions g ON g.template_id = d.gallery_template_id AND d.requested_at >= g.extracted_at
+)"""
+_AS_OF_CTES = (VERIFIED_CTES.replace("cur AS (" + CURRENT_TEMPLATES_SQL + ")", _VERSIONS_CUR, 1)
+               .replace(DEDUP_CTES, _AS_OF_DEDUP, 1))
+VERIFY_AS_OF_SQL = ("SELECT a.request_id, a.score, a.score IS DISTINCT FROM b.score AS changed\n"
+                    "FROM (WITH " + _AS_OF_CTES + "\nSELECT request_id, score FROM verified) a\n"
+                    "JOIN (" + VERIFY_PAIRS_SQL + ") b USING (request_id)")
+
 VERIFY_DECISIONS_SQL = "WITH " + VERIFIED_CTES + """
 SELECT request_id, score, CASE WHEN score IS NULL THEN 'unscored' WHEN score >= 40 THEN 'match' ELSE 'no_match' END AS decision
 FROM verified
