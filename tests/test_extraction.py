@@ -122,3 +122,34 @@ def test_pattern_model_learns_known_classes(spark):
     assert metrics and metrics[0].held_out >= 10
     assert metrics[0].accuracy >= 0.9
     assert sum(m.support for m in metrics) == metrics[0].held_out
+
+
+def _xyt(rng, n):
+    # Made-up minutiae: random points and angles inside a 512-pixel frame.
+    return "".join(f"{int(rng.integers(20, 490))} {int(rng.integers(20, 490))} {int(rng.integers(0, 360))} 60\n"
+                   for _ in range(n))
+
+
+def test_mate_ranks_find_identical_mates_first(spark):
+    rng = np.random.default_rng(3)
+    shared = _xyt(rng, 25)
+    rows = [("c/f1_01", shared, None), ("c/s1_01", shared, None),
+            ("c/f2_01", _xyt(rng, 25), None), ("c/s2_01", _xyt(rng, 25), None),
+            ("c/s3_01", _xyt(rng, 25), None), ("c/f4_01", None, "empty file")]
+    features = spark.createDataFrame(rows, "image_id string, xyt string, error string")
+    got = {r.probe_id: r for r in extraction.mate_ranks(features).collect()}
+    # f4 has no features and no mate; f1 and f2 each have theirs.
+    assert set(got) == {"c/f1_01", "c/f2_01"}
+    assert got["c/f1_01"].mate_id == "c/s1_01"
+    assert got["c/f1_01"].rank == 1 and got["c/f1_01"].mate_score > got["c/f1_01"].best_other_score
+    # Brute force for f2: 1 + other second impressions scoring at least the mate's score.
+    pairs = spark.createDataFrame([("c/f2_01", g) for g in ("c/s1_01", "c/s2_01", "c/s3_01")],
+                                  "probe_id string, gallery_id string")
+    from whorl.operators.matching import score_listed_pairs
+    from whorl.operators.templates import with_minutiae
+    scores = {r.gallery_id: r.score for r in score_listed_pairs(
+        pairs, with_minutiae(features.where("xyt is not null").withColumnRenamed("image_id", "template_id"),
+                             ["template_id"])).collect()}
+    mate = scores["c/s2_01"]
+    assert got["c/f2_01"].mate_score == mate
+    assert got["c/f2_01"].rank == 1 + sum(1 for g, v in scores.items() if g != "c/s2_01" and v >= mate)

@@ -96,3 +96,48 @@ def flow_features(images: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["image_id", "flow", "error"], dtype=object)
 
     return images.select("image_id", "png").mapInPandas(run, FLOW_SCHEMA)
+
+
+def mate_ranks(features: DataFrame) -> DataFrame:
+    """Each first impression searched against every second impression, by the builtin scorer.
+
+    ``features`` holds image_id, xyt and error (extracted minutiae). Per first
+    impression with a scorable mate (the second impression of its card): the
+    mate's score, the best score of any other second impression, and the
+    mate's rank, 1 + the number of other second impressions scoring at least
+    as high. Ties count against the mate, so an all-zero search ranks it last.
+    All probe x gallery pairs are scored as one bucketed edge join, as in the
+    one-to-many search; pairs without agreements score 0.
+    """
+    from whorl.operators.intake import card_of
+    from whorl.operators.matching import block_votes
+    from whorl.operators.templates import with_minutiae
+
+    card, impression = card_of(F.col("image_id"))
+    usable = (features.where(F.col("error").isNull() & F.col("xyt").isNotNull())
+              .select(F.col("image_id").alias("template_id"), "xyt", card.alias("card"), impression.alias("imp")))
+    probes = with_minutiae(usable.where(F.col("imp") == "f"), ["template_id"])
+    gallery = with_minutiae(usable.where(F.col("imp") == "s"), ["template_id"])
+    votes = block_votes(probes, gallery, [])
+    cards = usable.select(F.col("template_id").alias("_id"), "card", "imp")
+    mates = (cards.where(F.col("imp") == "f").select(F.col("_id").alias("probe_id"), "card")
+             .join(cards.where(F.col("imp") == "s").select(F.col("_id").alias("mate_id"), "card"), "card"))
+    mate_scores = (mates.join(votes.select("probe_id", F.col("gallery_id").alias("mate_id"), "score"),
+                              ["probe_id", "mate_id"], "left")
+                   .withColumn("mate_score", F.coalesce(F.col("score"), F.lit(0)).cast("int")))
+    others = (votes.join(mates.select("probe_id", "mate_id"), "probe_id")
+              .where(F.col("gallery_id") != F.col("mate_id")))
+    at_least = (others.join(mate_scores.select("probe_id", "mate_score"), "probe_id")
+                .groupBy("probe_id").agg(
+                    F.count(F.when(F.col("score") >= F.col("mate_score"), 1)).alias("_ge"),
+                    F.count("*").alias("_voted"),
+                    F.max("score").alias("best_other")))
+    n_gallery = gallery.agg(F.count("*").alias("_n"))
+    ranked = (mate_scores.join(at_least, "probe_id", "left").crossJoin(F.broadcast(n_gallery))
+              .na.fill(0, ["_ge", "_voted"]))
+    # Other second impressions without any agreeing edge score 0: they tie a mate scoring 0.
+    silent = F.col("_n") - 1 - F.col("_voted")
+    ties_and_above = F.col("_ge") + F.when(F.col("mate_score") == 0, silent).otherwise(0)
+    return ranked.select("probe_id", "mate_id", "mate_score",
+                         F.coalesce(F.col("best_other"), F.lit(0)).cast("int").alias("best_other_score"),
+                         (ties_and_above + 1).cast("int").alias("rank"))

@@ -98,6 +98,18 @@ def pattern_class_model(spark: SparkSession, root: str, out: str | None = None)
     return cl.class_metrics(predictions)
 
 
+def card_mate_rank(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Extract every loaded image, then rank each first impression's own mate among all second impressions.
+
+    The whole flow from files to scores: load, builtin extraction (written to
+    ``<out>/features``), then one all-pairs search of first against second
+    impressions. Returns one row per first impression whose mate was extracted.
+    """
+    out = output_dir(spark, out, "card_mate_rank")
+    features = run_extraction(spark, root, out=out)
+    return ex.mate_ranks(features)
+
+
 def load_pattern_model(path: str) -> PipelineModel:
     """A model saved by ``pattern_class_model`` (its ``<out>/model`` folder)."""
     return PipelineModel.load(path)
