@@ -10,6 +10,9 @@ from whorl.llm.text import evaluated, filled, fold
 # Everything but letters: ASCII other than A-Z and a-z.
 LETTER_GAP = "[\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
+# A term is a word, or the start of longer words: their first 5 or 7 letters and a star.
+STEMS = (5, 7)
+
 MAX_LABELLED = 20_000
 MAX_TERMS = 500
 MIN_EVIDENCE = 25.0
@@ -29,10 +32,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = MAX
     return documents.select("doc_id", "text", "source", "lang").join(chosen, "doc_id")
 
 
+def _stem(word: Column, n: int) -> Column:
+    """The first ``n`` letters of a longer word and a star; null for shorter words."""
+    return F.when(F.char_length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*")))
+
+
 def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_TERMS) -> list[str]:
-    """Words that mark documents with ``label`` = 1, strongest first, at most ``max_terms``.
+    """Terms that mark documents with ``label`` = 1, strongest first, at most ``max_terms``.
 
-    A word's support is the number of different words before it, on either side
+    A term's support is the number of different words before it, on either side
     of the label: copies of one text repeat its phrases and so count once. The
     evidence is the log-likelihood ratio of that support against each side's
     size; the least evidence asked for suits tests of a million words at once.
@@ -41,7 +49,8 @@ def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_
     pairs = words.select(label, F.inline(F.transform("words", lambda w, i: F.struct(
         fold(w).alias("term"),
         fold(F.coalesce(F.get("words", i - 1), F.lit(""))).alias("before")))))
-    pairs = pairs.where("term != ''").distinct()
+    forms = F.array("term", *[_stem(F.col("term"), n) for n in STEMS])
+    pairs = pairs.where("term != ''").select(label, "before", F.explode(forms).alias("term")).where("term is not null").distinct()
     by_term = pairs.groupBy("term").agg(
         F.sum(F.col(label)).alias("a"), F.sum(1 - F.col(label)).alias("b"))
     total = by_term.agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
@@ -51,14 +60,18 @@ def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_
     # The totals are one row.
     strong = (by_term.crossJoin(total).where(F.col("a") > 4 * share * n)
               .withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-              .where(F.col("a") >= 0.8 * n)
+              .where(F.col("a") >= 0.95 * n)
               .orderBy(F.desc("evidence"), "term").limit(max_terms))
     return [row["term"] for row in strong.select("term").collect()]
 
 
 def count_flagged(text: Column, terms: list[str]) -> Column:
-    """How many different ``terms`` occur in the text as whole words, in any case."""
-    if not terms:
-        return F.lit(0)
-    return F.size(F.array_intersect(F.split(F.lower(filled(text)), LETTER_GAP),
-                                    F.array(*[F.lit(t) for t in terms])))
+    """How many different ``terms`` the text's words match, in any case."""
+    words = F.split(F.lower(filled(text)), LETTER_GAP)
+    known = lambda of: F.array(*[F.lit(t) for t in of])
+    whole = [t for t in terms if not t.endswith("*")]
+    total = F.size(F.array_intersect(words, known(whole))) if whole else F.lit(0)
+    for n in STEMS:
+        if stems := [t for t in terms if t.endswith("*") and len(t) == n + 1]:
+            total = total + F.size(F.array_intersect(F.transform(words, lambda w: _stem(w, n)), known(stems)))
+    return total

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from whorl.llm.decontamination import contamination
+from whorl.llm.jaccard_join import near_duplicates
 from whorl.llm.mixing import mix_sources
 from whorl.llm.pii import fit_span_model, span_report
 from whorl.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -46,3 +47,8 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
     """Whether each document's text and site let it stay in the corpus."""
     documents = table(spark, root, "documents")
     return classify_quality(documents, fit_quality_model(documents, table(spark, root, "labels")))
+
+
+def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose word shingles are at least 80 % alike."""
+    return near_duplicates(table(spark, root, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whorl.llm.flagged_terms import count_flagged, flagged_terms, labelled_sample
-from whorl.llm.text import WORD, evaluated, filled, stored
+from whorl.llm.text import evaluated, filled, stored, words_of
 
 # The site of a document: its host, then the path below it.
 HOST, PATH = "source", "lang"
@@ -46,14 +46,25 @@ class QualityModel:
     terms: list[str]
 
 
-def text_features(text: Column, terms: list[str]) -> list[Column]:
-    """Numbers from 0 to 1 that describe a text's make-up; all 0 for a text without words."""
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    n_words = F.greatest(count(WORD), F.lit(1.0))
-    share = lambda n: F.least(n / n_words, F.lit(1.0))
-    flagged = count_flagged(text, terms).cast("double")
-    return [share(count("[#*$%&|<>]")), share(count("[!?]")), share(count("[A-Z]{3}")), share(count("[0-9]")),
-            F.least(flagged, F.lit(1.0)), F.least(flagged, F.lit(3.0)) / 3]
+N_FEATURES = 7
+
+
+def text_features(df: DataFrame, keep: list[str], terms: list[str]) -> DataFrame:
+    """``keep`` plus n_words and ``features``: numbers from 0 to 1 that describe the text's make-up.
+
+    Per word: symbols, exclamation and question marks, runs of capitals, digits and
+    words that repeat the one before; then whether flagged terms occur, and how
+    many. All are 0 for a text without words.
+    """
+    text = filled(F.col("text"))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    df = evaluated(df, keep, words=words_of(F.col("text")), flagged=count_flagged(text, terms),
+                   counts=F.array(*[count(p) for p in ("[#*$%&|<>]", "[!?]", "[A-Z]{3}", "[0-9]")]))
+    repeated = F.size(F.filter("words", lambda w, i: F.coalesce(w == F.get("words", i - 1), F.lit(False))))
+    share = lambda n: F.least(n / F.greatest(F.size("words"), F.lit(1)), F.lit(1.0))
+    flagged = [F.least(F.col("flagged"), F.lit(most)) / most for most in (1, 3)]
+    features = F.array(*[share(F.get("counts", F.lit(k))) for k in range(4)], share(repeated), *flagged)
+    return df.select(*keep, F.size("words").alias("n_words"), features.alias("features"))
 
 
 def _fit(rows: DataFrame, label: str) -> Evidence:
@@ -71,8 +82,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Train on a bounded sample of labelled documents (``flagged_terms.MAX_LABELLED``)."""
     sample = stored(labelled_sample(documents, labels), "quality-sample")
     terms = flagged_terms(sample)
-    rows = stored(sample.select(F.array(*text_features(filled(F.col("text")), terms)).alias("features"),
-                                (1 - F.col("quality")).alias("low"), "toxic"), "quality-features")
+    labelled = sample.select("text", (1 - F.col("quality")).alias("low"), "toxic")
+    rows = stored(text_features(labelled, ["low", "toxic"], terms), "quality-features")
     return QualityModel(_fit(rows, "low"), _fit(rows, "toxic"), terms)
 
 
@@ -112,13 +123,12 @@ def classify_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     texts carry no evidence of quality and aren't kept. Missing hosts and paths
     form a site of their own. Repeated rows are judged alike.
     """
-    text = filled(F.col("text"))
     key = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
-    rows = evaluated(documents.select("doc_id", "text", HOST, PATH), ["doc_id"],
-                     features=F.array(*text_features(text, model.terms)), host=key(HOST), path=key(PATH),
-                     has_words=text.rlike(WORD))
-    features = [F.get("features", k) for k in range(6)]
-    scored = stored(rows.select("doc_id", "host", "path", "has_words", model.low.log_odds(features).alias("low_odds"),
+    rows = documents.select("doc_id", "text", key(HOST).alias("host"), key(PATH).alias("path"))
+    names = ["doc_id", "host", "path"]
+    rows = text_features(rows, names, model.terms)
+    features = [F.get("features", F.lit(k)) for k in range(N_FEATURES)]
+    scored = stored(rows.select(*names, "n_words", model.low.log_odds(features).alias("low_odds"),
                                 model.toxic.log_odds(features).alias("toxic_odds")), "quality-evidence")
     probability = lambda odds: 1 / (1 + F.exp(-odds))
     logit = lambda p: F.log(p / (1 - p))
@@ -128,7 +138,7 @@ def classify_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     shift = logit(bounded(F.col("site_bad"))) - logit(bounded(F.col("corpus_bad")))
     shift = F.least(F.greatest(shift, F.lit(-MAX_SHIFT)), F.lit(MAX_SHIFT))
     judged = scored.join(sites, ["host", "path"]).select(
-        "doc_id", "low_odds", "toxic_odds", "site_bad", "has_words",
+        "doc_id", "low_odds", "toxic_odds", "site_bad", "n_words",
         probability(F.col("low_odds") + shift).alias("p_low"), probability(F.col("toxic_odds") + shift).alias("p_toxic"))
-    kept = F.col("has_words") & (F.col("p_low") < 0.5) & (F.col("p_toxic") < 0.5)
-    return judged.withColumn("kept", kept).drop("has_words")
+    kept = (F.col("n_words") > 0) & (F.col("p_low") < 0.5) & (F.col("p_toxic") < 0.5)
+    return judged.withColumn("kept", kept)
