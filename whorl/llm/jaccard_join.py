@@ -47,6 +47,18 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "low", "high"])
 
 
+def _to_bytes(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of every hash: enough to tell shingles apart, and a quarter less to move."""
+    return (hashes >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_bytes(data: list[bytes]) -> np.ndarray:
+    packed = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 6)
+    hashes = np.zeros((len(packed), 8), np.uint8)
+    hashes[:, 2:] = packed
+    return hashes.view("<u8").ravel()
+
+
 PACKED = "part int, docs binary, sizes binary, counts binary, hashes binary, rarity binary"
 _PACKED_NAMES = ["part", "docs", "sizes", "counts", "hashes", "rarity"]
 
@@ -63,7 +75,7 @@ def _pack(part: np.ndarray, n_parts: int, docs: np.ndarray, sizes: np.ndarray, h
         a, b = edges[p], edges[p + 1]
         runs = np.flatnonzero(np.r_[True, docs[a + 1:b] != docs[a:b - 1]])
         values = (int(p), docs[a:b][runs].tobytes(), sizes[a:b][runs].astype(np.int32).tobytes(),
-                  np.diff(np.r_[runs, b - a]).astype(np.int32).tobytes(), hashes[a:b].tobytes(),
+                  np.diff(np.r_[runs, b - a]).astype(np.int32).tobytes(), _to_bytes(hashes[a:b]),
                   b"" if rarity is None else rarity[a:b].tobytes())
         for column, value in zip(rows, values):
             column.append(value)
@@ -76,7 +88,7 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     read = lambda name, kind: np.concatenate([np.frombuffer(v, kind) for v in table.column(name).to_pylist()])
     counts = read("counts", np.int32)
     return (np.repeat(read("docs", np.int64), counts), np.repeat(read("sizes", np.int32), counts),
-            read("hashes", np.uint64), read("rarity", np.uint8))
+            _from_bytes(table.column("hashes").to_pylist()), read("rarity", np.uint8))
 
 
 def _fragment_of(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -159,37 +171,44 @@ def _linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
         100 * F.col("common") >= PERCENT * (F.col("a_n") + F.col("b_n") - F.col("common"))).select("a", "b")
 
 
-def _similar_size(a: Column, b: Column) -> Column:
-    return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
+def _may_link(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
+    """Whether sets that first meet in a shingle at these places of their orders can be alike.
+
+    They share nothing before it, so at most what follows in the shorter rest is common.
+    """
+    most = F.least(n - place, other_n - other_place)
+    return (100 + PERCENT) * most >= PERCENT * (n + other_n)
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between different sets that connect all groups of similar documents."""
     prefix = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.col("unshared")
     keys = stored(sets.where(prefix > 0).select(
-        "doc_id", "n", (F.col("unshared") / F.col("n")).alias("odd"),
-        F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("key")), "jaccard-keys")
+        "doc_id", "n", "unshared", F.posexplode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("place", "key"))
+        .withColumn("place", F.col("place") + F.col("unshared")), "jaccard-keys")
     cut = F.explode(F.transform(F.sequence(F.lit(0), F.lit(PAIR_FRAGMENTS - 1)), lambda f: F.struct(
-        f.alias("fragment"), F.filter("shingles", lambda h: F.pmod(h, F.lit(PAIR_FRAGMENTS)) == f).alias("hashes"))))
+        f.alias("fragment"), F.filter("shingles", lambda h: F.pmod(F.shiftright(h, 16), F.lit(PAIR_FRAGMENTS)) == f).alias("hashes"))))
     segments = stored(sets.select("doc_id", "n", cut.alias("s")).select("doc_id", "n", "s.fragment", "s.hashes")
                       .where(F.size("hashes") > 0), "jaccard-segments")
 
     # The hub of a shingle is the document with the fewest shingles of its own: mostly the original.
-    hubs = keys.groupBy("key").agg(F.min(F.struct("odd", "doc_id", "n")).alias("hub"), F.count("*").alias("m")).where("m > 1")
-    stars = (keys.join(hubs, "key").where((F.col("doc_id") != F.col("hub.doc_id")) & _similar_size(F.col("n"), F.col("hub.n")))
+    hubs = keys.groupBy("key").agg(F.min(F.struct(F.col("unshared") / F.col("n"), "doc_id", "n", "place")).alias("hub"), F.count("*").alias("m")).where("m > 1")
+    stars = (keys.join(hubs, "key").where((F.col("doc_id") != F.col("hub.doc_id")) & _may_link(
+                 F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
              .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
     links = stored(_linked(stars, segments), "jaccard-links")
 
     groups = connected_components(links)
     placed = stored(keys.join(groups, keys["doc_id"] == groups["node"], "left").select(
-        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")), "jaccard-groups")
+        "key", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group")), "jaccard-groups")
     # The largest group of each shingle needs no look at its own members.
     sizes = placed.groupBy("key", "group").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("members", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     apart = placed.join(largest.select("key", F.col("top.group").alias("top")), "key")
-    right = apart.select("key", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+    right = apart.select("key", F.col("doc_id").alias("other"), F.col("n").alias("other_n"),
+                         F.col("place").alias("other_place"), F.col("group").alias("other_group"))
     rest = (apart.where(F.col("group") != F.col("top")).join(right, "key")
-            .where((F.col("group") != F.col("other_group")) & _similar_size(F.col("n"), F.col("other_n")))
+            .where((F.col("group") != F.col("other_group")) & _may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     rest = rest.join(stars, ["a", "b"], "left_anti")
     return links.union(stored(_linked(rest, segments), "jaccard-links"))

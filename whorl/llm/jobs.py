@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whorl.llm.chat_format import conversation_digests, format_turns, text_parts
 from whorl.llm.decontamination import contamination
+from whorl.llm.html_text import extract_text, fit_page_model
 from whorl.llm.jaccard_join import near_duplicates
+from whorl.llm.licenses import find_licenses, known_licenses
 from whorl.llm.mixing import mix_sources
 from whorl.llm.pii import fit_span_model, span_report
 from whorl.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from whorl.llm.repeated_text import remove_repeats
 from whorl.llm.site_quality import classify_quality, fit_quality_model
 from whorl.llm.text import table
 
@@ -52,3 +56,24 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose word shingles are at least 80 % alike."""
     return near_duplicates(table(spark, root, "documents"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, root, "pages")
+    return extract_text(pages, fit_page_model(pages))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences whose text every document holds, or is."""
+    return find_licenses(table(spark, root, "documents"), known_licenses(spark))
+
+
+def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the long strings that occur elsewhere too."""
+    return remove_repeats(table(spark, root, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back and summarise each."""
+    return conversation_digests(format_turns(text_parts(conversations)))
