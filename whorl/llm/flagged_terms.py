@@ -58,7 +58,7 @@ def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     evidence = 2 * (part(F.col("a"), n * share) + part(F.col("b"), n * (1 - share)))
     # The totals are one row.
-    strong = (by_term.crossJoin(total).where(F.col("a") > 4 * share * n)
+    strong = (by_term.crossJoin(total).where(F.col("a") > share * n)
               .withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
               .where(F.col("a") >= 0.95 * n)
               .orderBy(F.desc("evidence"), "term").limit(max_terms))

@@ -178,6 +178,15 @@ def main_text(page: Page, scores: np.ndarray) -> str:
     return "\n".join(text for k, text, _ in page.runs if kept[k])
 
 
+def varied(html: str) -> str:
+    """The page as another site might build it: short paragraphs, deep in plain boxes, amid wordy surroundings.
+
+    Without such pages the trees could learn one site's text lengths instead of what its elements are.
+    """
+    html = re.sub(r"(<(?:li|a|div|footer|nav|aside)\b[^>]*>)([^<]+)", lambda m: m[1] + 10 * f"{m[2]} ", html)
+    return re.sub(r"<p>([^<]{1,12})[^<]*", r"<div><p>\1", html)
+
+
 def fit_page_model(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees | None:
     """Train on the elements of at most about ``max_pages`` pages that mark up an article or main part.
 
@@ -190,7 +199,7 @@ def fit_page_model(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Boo
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, rows = [], []
-            for html in batch.column("html").to_pylist():
+            for html in batch.column("html").to_pylist() + [varied(h) for h in batch.column("html").to_pylist()]:
                 page = parse(html)
                 state, values = known_parts(page), features(page)
                 use = (state >= 0) & (values[:, FEATURES.index("n_chars")] > 0)
