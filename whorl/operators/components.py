@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
-            return pairs.toDF("node", "component")
+            return pairs.union(pairs.select("b", "b").distinct()).toDF("node", "component")
         before = state
         both = pairs.union(pairs.select("b", "a"))
         pairs = _stored(_towards_smallest(both, larger_only=True))

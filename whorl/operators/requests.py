@@ -52,7 +52,8 @@ def station_daily_load(dedup: DataFrame, stations: DataFrame) -> DataFrame:
     Counts are aggregated first and the fixed-size station list is joined to the
     small aggregate, not to every request.
     """
-    daily = dedup.groupBy("station", F.to_date("requested_at").alias("day")).agg(
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / 86_400_000_000).cast("int"))
+    daily = dedup.groupBy("station", utc_day.alias("day")).agg(
         F.count("*").alias("n_requests"))
     # The station list is a fixed reference table (hundreds of rows), safe to broadcast.
     info = F.broadcast(stations.select("station", "region", "kind"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from whorl.operators import grouping, searches
 from whorl.operators.grouping import groups_cte
 from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES, with_zero_scores
-from whorl.operators.templates import MINUTIAE_CTES, with_minutiae
+from whorl.operators.templates import MINUTIAE_CTES, TEMPLATE_COLUMNS, with_minutiae
 from whorl.plans.common import log, output_dir, templates_current, write_observed
-from whorl.sources.tables import read_table, table_path
+from whorl.plans.extraction import run_extraction
+from whorl.sources.tables import path_exists, read_table, table_path
 
 DEFAULT_GROUPS = dict(probe_name="probe", probe_fraction=0.001,
                       gallery_name="gallery", gallery_fraction=0.01, seed=42)
@@ -95,13 +96,68 @@ def match_report(spark: SparkSession, root: str, out: str | None = None,
     out = output_dir(spark, out, "match_report")
     make_groups(spark, root, out, probe_name, probe_fraction, gallery_name, gallery_fraction, seed)
     scores = match_groups(spark, root, out, probe_name, gallery_name, groups_dir=out)
-    top = scores.orderBy(F.col("score").desc(), F.col("probe_id"), F.col("gallery_id")).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.col("score").desc(), "probe_id", "gallery_id"))
-        .cast("int").alias("rank"),
+    return top_pairs(scores, k)
+
+
+def top_pairs(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best pairs overall, ranked; ties by probe, then gallery."""
+    order = [F.col("score").desc(), F.col("probe_id"), F.col("gallery_id")]
+    return scores.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("probe_id").alias("probe"), F.col("gallery_id").alias("gallery"), "score")
 
 
+TOP_TEN = """SELECT probe_id AS probe, gallery_id AS gallery, score FROM scores
+ORDER BY score DESC, probe_id, gallery_id LIMIT 10"""
+
+
+def query_scores(spark: SparkSession, store: str, statement: str = TOP_TEN) -> DataFrame:
+    """Run a SELECT over the tables that ``match_groups`` stored in ``store``: ``scores`` and ``groups``.
+
+    Nothing is scored again, so the answer stays the same until the next match. The
+    names are views of a session of their own and hide none of the caller's. Fails
+    when no scores are stored.
+    """
+    session = spark.newSession()
+    read_table(session, store, "scores").createOrReplaceTempView("scores")
+    if path_exists(session, table_path(store, "groups")):
+        read_table(session, store, "groups").createOrReplaceTempView("groups")
+    return session.sql(statement)
+
+
+def scores_with_lineage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every score of the default groups with the full current records of both templates."""
+    record = F.struct(*TEMPLATE_COLUMNS)
+    current = templates_current(spark, root)
+    probes = current.select(F.col("template_id").alias("probe_id"), record.alias("probe"))
+    gallery = current.select(F.col("template_id").alias("gallery_id"), record.alias("gallery"))
+    return (match_groups(spark, root, out).join(probes, "probe_id").join(gallery, "gallery_id")
+            .select("probe_id", "gallery_id", "score", "probe", "gallery"))
+
+
+def match_card_images(spark: SparkSession, root: str, out: str | None = None,
+                      probe_name: str = "probe", probe_fraction: float = 0.001,
+                      gallery_name: str = "gallery", gallery_fraction: float = 0.01,
+                      seed: int = 42, k: int = 10) -> DataFrame:
+    """From card images to the report: load, extract, draw groups, score all pairs, rank the top ``k``.
+
+    Replaces ``images``, ``features``, ``groups`` and ``scores`` under ``out``. Images
+    whose extraction failed stay in ``features`` with their error and join no group.
+    """
+    grouping.check_group_arguments(probe_name, probe_fraction, gallery_name, gallery_fraction)
+    out = output_dir(spark, out, "match_card_images")
+    features = run_extraction(spark, root, out)
+    current = features.where(F.col("error").isNull()).select(
+        F.col("image_id").alias("template_id"), F.coalesce("xyt", F.lit("")).alias("xyt"))
+    drawn = grouping.make_groups(current, probe_name, probe_fraction, gallery_name, gallery_fraction, seed)
+    groups, _ = write_observed(drawn, table_path(out, "groups"), {
+        "probes": F.count(F.when(F.col("group_name") == probe_name, 1)),
+        "gallery": F.count(F.when(F.col("group_name") == gallery_name, 1))})
+    scores, _ = write_observed(score_groups(groups, current, probe_name, gallery_name),
+                               table_path(out, "scores"), {"pairs": F.count("*")})
+    return top_pairs(scores, k)
+
+
 def _default_scores(spark: SparkSession, root: str) -> DataFrame:
     current = templates_current(spark, root)
     return score_groups(grouping.make_groups(current, **DEFAULT_GROUPS), current, "probe", "gallery")

@@ -7,6 +7,7 @@ fails loudly instead of silently changing types.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,31 +142,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-BUCKET_COLUMN = "_bucket"
+DELIVERY_COLUMN = "_delivery"
 
 
 def merge_latest(updates: DataFrame, path: str, key: str | list[str], order: str, columns: list[str],
-                 buckets: int = 64) -> DataFrame:
+                 delivery: str | int | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``: per ``key``, greatest ``order`` wins.
 
-    The table is partitioned by a hash bucket of the key. Only the buckets the
-    updates touch are read, merged and rewritten (dynamic partition overwrite);
-    the merge is checkpointed first so the overwrite never deletes files it is
-    still reading. Replaying the same updates, or an older version arriving
-    after a newer one, leaves the table unchanged.
+    A delivery is only ever added, as a folder of its own, and ``read_latest`` picks
+    the winners. Cost follows the delivery, not the table, and a crash can't touch rows
+    written earlier. A stream names each batch by its id: a replayed batch replaces
+    its own folder. Without a name a delivery gets a new one.
     """
+    name = uuid.uuid4().hex if delivery is None else str(delivery)
+    updates.select(*columns).write.mode("overwrite").parquet(f"{path}/{DELIVERY_COLUMN}={name}")
+    return read_latest(updates.sparkSession, path, key, order, columns)
+
+
+def read_latest(spark: SparkSession, path: str, key: str | list[str], order: str, columns: list[str]) -> DataFrame:
+    """The current rows of a table that ``merge_latest`` writes."""
     from whorl.operators.templates import latest_by_key
 
-    spark = updates.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    upd = updates.select(*columns).withColumn(BUCKET_COLUMN, bucket)
-    if path_exists(spark, path):
-        touched = upd.select(BUCKET_COLUMN).distinct()
-        # At most ``buckets`` distinct values: a bounded broadcast.
-        old = spark.read.parquet(path).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        upd = old.select(*columns, BUCKET_COLUMN).unionByName(upd)
-    merged = latest_by_key(upd, keys, order, [*columns, BUCKET_COLUMN]).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    return spark.read.parquet(path).select(*columns)
+    return latest_by_key(spark.read.parquet(path), keys, order, columns).select(*columns)
+
+
+def compact_latest(spark: SparkSession, path: str, target: str, key: str | list[str], order: str,
+                   columns: list[str]) -> DataFrame:
+    """Write the current rows of ``path`` to the new table ``target`` as one delivery, when many have piled up."""
+    return merge_latest(read_latest(spark, path, key, order, columns), target, key, order, columns, "compacted")

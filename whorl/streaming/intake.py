@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from whorl.operators import intake as ik
 from whorl.plans.common import output_dir
-from whorl.sources.tables import IMAGES, MANIFEST_LINES, merge_latest, path_exists, read_table, table_path
+from whorl.sources.tables import IMAGES, MANIFEST_LINES, merge_latest, path_exists, read_latest, read_table, table_path
 from whorl.streaming.common import checkpoint_path, file_stream, run_batches
 
 IMAGE_COLUMNS = [f.name for f in IMAGES.fields]
@@ -20,8 +20,7 @@ def incremental_load(lines: DataFrame, image_files: DataFrame, sidecar_files: Da
     A batch's lines are stored in their own partition of ``seen`` (a replayed
     batch overwrites the same partition). The stems the batch names are then
     rebuilt from all lines seen so far, so a stem whose two lines arrive in
-    different batches loads once both are present, and only new or changed
-    image rows are written to ``images``.
+    different batches loads once both are present. The images loaded last win.
     """
     spark = lines.sparkSession
 
@@ -33,11 +32,8 @@ def incremental_load(lines: DataFrame, image_files: DataFrame, sidecar_files: Da
         listed = ik.read_manifest(all_lines)
         pairs = ik.pair_files(listed).join(touched, "stem", "left_semi")
         loaded = ik.load_images(ik.load_candidates(pairs, image_files, sidecar_files), image_files)
-        if path_exists(spark, images):
-            loaded = loaded.join(spark.read.parquet(images).select(*IMAGE_COLUMNS),
-                                 IMAGE_COLUMNS, "left_anti")
-        merge_latest(loaded.withColumn("_batch", F.lit(batch_id)), images, "image_id", "_batch",
-                     [*IMAGE_COLUMNS, "_batch"])
+        merge_latest(loaded.withColumn("loaded_in", F.lit(batch_id)), images, "image_id", "loaded_in",
+                     [*IMAGE_COLUMNS, "loaded_in"], batch_id)
 
     return run_batches(lines, checkpoint, sink, until_done=until_done)
 
@@ -54,4 +50,4 @@ def incremental_load_images(spark: SparkSession, root: str, out: str | None = No
                      table_path(out, "seen_lines"), images, checkpoint_path(out, "intake"))
     if not path_exists(spark, images):
         return spark.createDataFrame([], IMAGES)
-    return spark.read.parquet(images).select(*IMAGE_COLUMNS)
+    return read_latest(spark, images, "image_id", "loaded_in", [*IMAGE_COLUMNS, "loaded_in"]).select(*IMAGE_COLUMNS)
