@@ -104,16 +104,15 @@ def _holds(rule: Rule) -> Column:
 def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Condition, int, int] | None:
     """The condition that best separates bad from good ``rows``, with the counts it covers.
 
-    One grouped count per feature and bin gives the counts of every threshold.
+    ``bins`` holds each feature's number of thresholds reached. One grouped count per
+    feature and bin gives the counts of every threshold.
     """
-    value = lambda f: F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[f]]), lambda e: F.col(f) >= e))
-    long = rows.select("bad", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), value(f).alias("bin")) for f in edges])))
+    long = rows.select("bad", F.posexplode("bins").alias("feature", "bin"))
     counted = long.groupBy("feature", "bin").agg(
         F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect()
     best = None
-    for feature, cuts in edges.items():
-        bins = {r["bin"]: (r["bad"], r["good"]) for r in counted if r["feature"] == feature}
+    for place, (feature, cuts) in enumerate(edges.items()):
+        bins = {r["bin"]: (r["bad"], r["good"]) for r in counted if r["feature"] == place}
         for k, cut in enumerate(cuts, start=1):
             for at_least in (True, False):
                 side = [v for b, v in bins.items() if (b >= k) == at_least]
@@ -142,8 +141,9 @@ def learn_decision_list(rows: DataFrame, max_rules: int = 8, max_conditions: int
                                           [k / BINS for k in range(1, BINS)], 2000).alias(f"bad_{f}")
                       for f in FEATURES]).first()
     edges = {f: sorted({*(cuts[f] or []), *(cuts[f"bad_{f}"] or [])}) for f in FEATURES}
+    reached = lambda f: F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[f]]), lambda e: F.col(f) >= e))
     rules: list[Rule] = []
-    left = rows
+    left = stored(rows.withColumn("bins", F.array(*[reached(f) for f in FEATURES])), "quality-bins")
     while len(rules) < max_rules:
         grown: Rule = ()
         covered = left.where(~held_out)
