@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whorl.llm.text import evaluated, filled, fold
+from whorl.llm.text import evaluated, filled, fold, stored
 
 # Everything but letters: ASCII other than A-Z and a-z.
 LETTER_GAP = "[\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
@@ -45,14 +45,14 @@ def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_
     evidence is the log-likelihood ratio of that support against each side's
     size; the least evidence asked for suits tests of a million words at once.
     """
-    words = evaluated(sample, [label], words=F.split(filled(F.col("text")), LETTER_GAP))
+    words = evaluated(sample, [label], words=F.split(fold(filled(F.col("text"))), LETTER_GAP))
     pairs = words.select(label, F.inline(F.transform("words", lambda w, i: F.struct(
-        fold(w).alias("term"),
-        fold(F.coalesce(F.get("words", i - 1), F.lit(""))).alias("before")))))
+        w.alias("term"), F.xxhash64(F.get("words", i - 1)).alias("before"))))).where("term != ''").distinct()
     forms = F.array("term", *[_stem(F.col("term"), n) for n in STEMS])
-    pairs = pairs.where("term != ''").select(label, "before", F.explode(forms).alias("term")).where("term is not null").distinct()
-    by_term = pairs.groupBy("term").agg(
-        F.sum(F.col(label)).alias("a"), F.sum(1 - F.col(label)).alias("b"))
+    pairs = pairs.select(label, "before", F.explode(forms).alias("term")).where("term is not null").distinct()
+    # Stored, since the totals read it again.
+    by_term = stored(pairs.groupBy("term").agg(
+        F.sum(F.col(label)).alias("a"), F.sum(1 - F.col(label)).alias("b")), "quality-terms")
     total = by_term.agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
     n, share = F.col("a") + F.col("b"), F.col("all_a") / (F.col("all_a") + F.col("all_b"))
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -66,12 +66,23 @@ def flagged_terms(sample: DataFrame, label: str = "toxic", max_terms: int = MAX_
 
 
 def count_flagged(text: Column, terms: list[str]) -> Column:
-    """How many different ``terms`` the text's words match, in any case."""
-    words = F.split(F.lower(filled(text)), LETTER_GAP)
+    """How many different ``terms`` the text's words match, in any case.
+
+    One lookup of every word's first letters leaves few words to compare with the terms.
+    """
+    if not terms:
+        return F.lit(0)
+    start = min(STEMS)
+    starts = sorted({t.rstrip("*")[:start] for t in terms})
+    words = F.filter(F.split(F.lower(filled(text)), LETTER_GAP), lambda w: F.substring(w, 1, start).isin(starts))
     known = lambda of: F.array(*[F.lit(t) for t in of])
-    whole = [t for t in terms if not t.endswith("*")]
-    total = F.size(F.array_intersect(words, known(whole))) if whole else F.lit(0)
-    for n in STEMS:
-        if stems := [t for t in terms if t.endswith("*") and len(t) == n + 1]:
-            total = total + F.size(F.array_intersect(F.transform(words, lambda w: _stem(w, n)), known(stems)))
-    return total
+
+    def matches(words: Column) -> Column:
+        total = F.size(F.array_intersect(words, known([t for t in terms if not t.endswith("*")] or [""])))
+        for n in STEMS:
+            if stems := [t for t in terms if t.endswith("*") and len(t) == n + 1]:
+                total = total + F.size(F.array_intersect(F.transform(words, lambda w: _stem(w, n)), known(stems)))
+        return total
+
+    # Inside an array of one, the words are computed once for all comparisons.
+    return F.get(F.transform(F.array(words), matches), F.lit(0))

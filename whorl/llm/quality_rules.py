@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from whorl.llm.flagged_terms import count_flagged, flagged_terms, labelled_sample
 from whorl.llm.text import WORD, evaluated, filled, stored, words_of
 
+# A power of two: hashes of windows are put together by halves.
 WINDOW = 8
 BINS = 32
 FEATURES = ["symbols_per_word", "marks_per_word", "capital_share", "chars_per_word",
@@ -29,11 +30,14 @@ def _repeated_words(df: DataFrame, keep: list[str]) -> DataFrame:
     windows side by side; the words they cover follow from the gaps between
     their sorted positions. Texts without a repeat stop after the first step.
     """
-    n = F.size("words")
-    windows = F.when(n >= WINDOW, F.transform(
-        F.sequence(F.lit(0), n - WINDOW),
-        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])))
-    df = evaluated(df, [*keep, "words"], windows=windows).drop("words")
+    df = evaluated(df, keep, windows=F.transform("words", lambda w: F.xxhash64(w)))
+    step = 1
+    while step < WINDOW:
+        # Hashes of twice as many words, from those of the two halves.
+        n = F.greatest(F.size("windows") - step, F.lit(0))
+        df = evaluated(df, keep, windows=F.zip_with(
+            F.slice("windows", 1, n), F.slice("windows", step + 1, n), lambda a, b: F.xxhash64(a, b)))
+        step *= 2
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     df = evaluated(df, keep, pairs=F.when(repeats, F.sort_array(F.transform(
         "windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -56,11 +60,11 @@ def text_statistics(documents: DataFrame, terms: list[str], keep: list[str]) ->
     text = filled(F.col("text"))
     with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     df = evaluated(documents, keep, words=words_of(F.col("text")), full_lines=with_word,
-                   n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-                   n_marks=F.regexp_count(text, F.lit("[!?]")).cast("long"),
-                   n_capitals=F.regexp_count(text, F.lit("[A-Z]")).cast("long"),
+                   counted=F.regexp_replace(text, "[^#*$%&|<>!?A-Z]+", ""),
                    n_flagged=count_flagged(text, terms).cast("long"))
-    df = df.select(*keep, "words", "n_symbols", "n_marks", "n_capitals", "n_flagged",
+    count = lambda pattern: F.regexp_count("counted", F.lit(pattern)).cast("long")
+    df = df.select(*keep, "words", "n_flagged", count("[#*$%&|<>]").alias("n_symbols"),
+                   count("[!?]").alias("n_marks"), count("[A-Z]").alias("n_capitals"),
                    F.size("words").cast("long").alias("n_words"),
                    F.char_length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
                    F.size("full_lines").cast("long").alias("n_lines"),
@@ -143,7 +147,8 @@ def learn_decision_list(rows: DataFrame, max_rules: int = 8, max_conditions: int
     edges = {f: sorted({*(cuts[f] or []), *(cuts[f"bad_{f}"] or [])}) for f in FEATURES}
     reached = lambda f: F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[f]]), lambda e: F.col(f) >= e))
     rules: list[Rule] = []
-    left = stored(rows.withColumn("bins", F.array(*[reached(f) for f in FEATURES])), "quality-bins")
+    # The sample is bounded and each of its rows is a few numbers: one task counts them without a shuffle.
+    left = stored(rows.withColumn("bins", F.array(*[reached(f) for f in FEATURES])), "quality-bins").coalesce(1)
     while len(rules) < max_rules:
         grown: Rule = ()
         covered = left.where(~held_out)
