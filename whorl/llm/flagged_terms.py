@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whorl.llm.text import evaluated, filled, fold, stored
+from whorl.llm.text import constants, evaluated, filled, fold, stored
 
 # Everything but letters: ASCII other than A-Z and a-z.
 LETTER_GAP = "[\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
@@ -75,13 +75,13 @@ def count_flagged(text: Column, terms: list[str]) -> Column:
     start = min(STEMS)
     starts = sorted({t.rstrip("*")[:start] for t in terms})
     words = F.filter(F.split(F.lower(filled(text)), LETTER_GAP), lambda w: F.substring(w, 1, start).isin(starts))
-    known = lambda of: F.array(*[F.lit(t) for t in of])
 
     def matches(words: Column) -> Column:
-        total = F.size(F.array_intersect(words, known([t for t in terms if not t.endswith("*")] or [""])))
+        whole = [t for t in terms if not t.endswith("*")]
+        total = F.size(F.array_intersect(words, constants(whole))) if whole else F.lit(0)
         for n in STEMS:
             if stems := [t for t in terms if t.endswith("*") and len(t) == n + 1]:
-                total = total + F.size(F.array_intersect(F.transform(words, lambda w: _stem(w, n)), known(stems)))
+                total = total + F.size(F.array_intersect(F.transform(words, lambda w: _stem(w, n)), constants(stems)))
         return total
 
     # Inside an array of one, the words are computed once for all comparisons.

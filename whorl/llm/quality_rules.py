@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whorl.llm.flagged_terms import count_flagged, flagged_terms, labelled_sample
-from whorl.llm.text import WORD, evaluated, filled, stored, words_of
+from whorl.llm.text import WORD, constants, evaluated, filled, stored, words_of
 
 # A power of two: hashes of windows are put together by halves.
 WINDOW = 8
@@ -139,13 +139,13 @@ def learn_decision_list(rows: DataFrame, max_rules: int = 8, max_conditions: int
     on with the rows that it doesn't cover. Only counts reach the driver.
     """
     held_out = F.pmod(F.xxhash64("row_id"), F.lit(3)) == 0
-    cuts = rows.agg(*[F.percentile_approx(f, [k / BINS for k in range(1, BINS)], 2000).alias(f)
-                      for f in FEATURES],
-                    *[F.percentile_approx(F.when(F.col("bad") == 1, F.col(f)),
-                                          [k / BINS for k in range(1, BINS)], 2000).alias(f"bad_{f}")
+    shares = F.array(*[F.lit(k / BINS) for k in range(1, BINS)])
+    cuts = rows.agg(*[F.percentile_approx(f, shares, 2000).alias(f) for f in FEATURES],
+                    *[F.percentile_approx(F.when(F.col("bad") == 1, F.col(f)), shares, 2000).alias(f"bad_{f}")
                       for f in FEATURES]).first()
     edges = {f: sorted({*(cuts[f] or []), *(cuts[f"bad_{f}"] or [])}) for f in FEATURES}
-    reached = lambda f: F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[f]]), lambda e: F.col(f) >= e))
+    reached = lambda f: (F.size(F.filter(constants(edges[f], "double"), lambda e: F.col(f) >= e))
+                         if edges[f] else F.lit(0))
     rules: list[Rule] = []
     # The sample is bounded and each of its rows is a few numbers: one task counts them without a shuffle.
     left = stored(rows.withColumn("bins", F.array(*[reached(f) for f in FEATURES])), "quality-bins").coalesce(1)

@@ -25,6 +25,14 @@ def words_of(text: Column, gap: str = WHITE) -> Column:
     return F.array_remove(F.split(filled(text), gap), "")
 
 
+def constants(values: list, kind: str = "string") -> Column:
+    """An array of constant numbers or words without blanks, none of them null; not for empty lists.
+
+    It is made from one literal: building hundreds of single ones takes seconds.
+    """
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
+
+
 def fold(word: Column) -> Column:
     """Lower-case A-Z only, leaving letters outside ASCII as they are."""
     ascii_only = F.octet_length(word) == F.char_length(word)
