@@ -49,36 +49,26 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
     if len(raw) < height * (stride + 1):
         raise ImageError("truncated image data")
     rows = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.int32)
-    for r in range(height):
-        ftype, line = rows[r, 0], rows[r, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 2:
-            cur = (line + prior) & 0xFF
-        elif ftype == 1 and bpp == 1:
-            cur = np.cumsum(line) & 0xFF
-        elif ftype in (1, 3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prior[i]
-                c = prior[i - bpp] if i >= bpp else 0
-                if ftype == 1:
-                    pred = a
-                elif ftype == 3:
-                    pred = (a + b) >> 1
-                else:
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[i] = (line[i] + pred) & 0xFF
-        else:
-            raise ImageError(f"unknown PNG filter {ftype}")
-        out[r] = cur
-        prior = cur
-    return out
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(height, width, bpp)
+    if kinds.max(initial=0) > 4:
+        raise ImageError(f"unknown PNG filter {kinds.max()}")
+    # One row and column of zeros stand above and left of the image.
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int32)
+    if not np.isin(kinds, (3, 4)).any():
+        for r in range(height):
+            line = np.cumsum(lines[r], axis=0, dtype=np.int32) if kinds[r] == 1 else lines[r]
+            out[r + 1, 1:] = (line + out[r, 1:] if kinds[r] == 2 else line) & 0xFF
+        return out[1:, 1:].astype(np.uint8)
+    # A pixel depends on those left, above and above left, so each diagonal is decoded at once.
+    for d in range(height + width - 1):
+        y = np.arange(max(0, d - width + 1), min(height, d + 1))
+        x = d - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (lines[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_png(data: bytes | None) -> np.ndarray:
