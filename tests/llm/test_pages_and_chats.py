@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from whorl.llm import chat_format
-from whorl.llm.html_text import extract_text, fit_page_model
+from whorl.llm.html_text import extract_text, fit_page_model, parse
 
 ARTICLE = "<h1>Title &amp; more</h1><p><b>First  text<br>goes on.<p>Second<!-- no --> text, with <a href='/x'>a link</a>.</p>"
 
@@ -29,6 +29,18 @@ def test_main_text_without_surroundings(spark):
     assert {r.n_chars for r in extract_text(pages.where("page_id = 0"), None).collect()} == {len(text[0])}
 
 
+def test_unclosed_head_and_quoted_words_hide_nothing():
+    def visible(html):
+        read = parse(html)
+        return [text for k, text, _ in read.runs if not read.elements[k].hidden]
+
+    assert visible("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>Text") == ["Text"]
+    assert visible("<head><title>T<p>Text</p><button>Go<p>More") == ["Text", "More"]
+    assert visible("<p>Text</p><script>var a = '<p>no</p>'") == ["Text"]
+    assert visible("<article class=\"post hidden md:block\">One</article><section title='The hidden cost'>Two</section>") == ["One", "Two"]
+    assert visible("<div hidden>One</div><div id=x HIDDEN=''>Two</div><div style='color:red; display: none'>Three</div>") == []
+
+
 @given(st.text(alphabet="\\<|>/partendu turn\n\U0001F600"))
 def test_escaped_text_reads_back(text):
     escaped = chat_format.escape(text)

@@ -31,8 +31,11 @@ MAX_TRAINING_PAGES = 3_000
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody
 td tfoot th thead tr ul""".split())
-# Elements that never hold text of the page.
-HIDDEN = "script style template noscript head title svg iframe object select textarea button canvas math audio video".split()
+# Elements that never hold text of the page. A head needs no entry: what may stand in it is hidden
+# by itself, and anything else ends it, with or without an end tag.
+HIDDEN = "script style template noscript title svg iframe object select textarea button canvas math audio video".split()
+# Those that hold no markup: without an end tag, the rest of the page is theirs.
+RAW = {"script", "style"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An open element that ends when one of the same kind, or a block for p, starts.
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -46,8 +49,9 @@ AROUND_TAGS = set("nav footer aside header form menu dialog search".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in HIDDEN}
-_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none""", re.I)
+# A name with its value, or a stray quoted text, so that no word inside quotes passes for a name.
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?|"[^"]*"|'[^']*'""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 FEATURES = ["around_tag", "around_words", "core_words", "depth", "siblings", "n_chars", "link_share", "chars_per_node",
             "is_item", "is_heading", "is_paragraph"]
@@ -72,12 +76,22 @@ class Page:
     runs: list[tuple[int, str, int]]
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name, without quotes; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(tag):
+        if m[1]:
+            found.setdefault(m[1].lower(), (m[2] or "").strip("\"'"))
+    return found
+
+
 def parse(html: str) -> Page:
     """Read a page leniently: unclosed, stray and misnested tags never fail."""
     elements = [Element("root", -1, 0)]
     runs: list[tuple[int, str, int]] = []
     parts: list[str] = []
     at, links, linked, position = 0, 0, 0, 0
+    unclosed: set[str] = set()  # hidden elements without an end tag in the rest of the page
 
     def flush() -> None:
         nonlocal linked
@@ -111,8 +125,15 @@ def parse(html: str) -> Page:
             continue
         name, closing = match[2].lower(), match[1] == "/"
         if name in _ENDS and not closing and not match[3].endswith("/"):
-            end = _ENDS[name].search(html, position)
-            position = end.end() if end else len(html)
+            end = None if name in unclosed else _ENDS[name].search(html, position)
+            if end:
+                position = end.end()
+            elif name in RAW:
+                position = len(html)
+            else:  # only the text up to the next tag is surely inside
+                unclosed.add(name)
+                following = html.find("<", position)
+                position = following if following >= 0 else len(html)
             parts.append(" ")
         elif name == "a":
             links = 0 if closing else 1
@@ -128,9 +149,11 @@ def parse(html: str) -> Page:
             if name in CLOSED_BY_SAME:
                 close({"td", "th"} if name in ("td", "th") else {"dd", "dt"} if name in ("dd", "dt") else {name}, CLOSED_BY_SAME[name])
             if name not in VOID:
-                attributes = " ".join(m[1].strip("\"'") for m in _ATTRIBUTE.finditer(match[3]))
-                words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", attributes)}
-                elements.append(Element(name, at, elements[at].depth + 1, words, bool(_HIDDEN_ATTRIBUTE.search(match[3]))))
+                attributes = _attributes(match[3])
+                named = " ".join(attributes.get(a, "") for a in ("class", "id", "role"))
+                words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", named)}
+                hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+                elements.append(Element(name, at, elements[at].depth + 1, words, hidden))
                 at = len(elements) - 1
     flush()
     return Page(elements, runs)
