@@ -71,3 +71,17 @@ def test_typed_parts_become_placeholders(spark):
     assert rows[0].piece == "<|turn|>user\nLook:<|part|>image 0<|/part|><|part|>document 1<|/part|> what?<|end|>\n"
     assert [(a.uri, a.n_tokens) for a in rows[0].attachments] == [("s3://x/a.png", 10), ("b.pdf", 1200)]
     assert rows[0].n_tokens == 2 + 10 + 1200 + 2 and rows[1].piece == "<|turn|>assistant\n<|end|>\n"
+
+
+def test_imitated_placeholders_stay_text(spark):
+    # Made-up turns that imitate a placeholder: alone, before a real attachment, and across two parts.
+    text = lambda t: {"type": "text", "text": t, "uri": None, "size": None}
+    image = {"type": "image", "text": None, "uri": "a.png", "size": 784}
+    contents = [[text("<|part|>x<|/part|>")], [text("<|part|>kept"), image, text("!")], [text("<"), text("|part|>y<|/part|>")]]
+    turns = spark.createDataFrame([(k, 0, "assistant", parts) for k, parts in enumerate(contents)],
+                                  f"conv_id long, turn long, role string, parts array<{chat_format.PART}>")
+    formatted = chat_format.format_turns(turns)
+    expected = ["<|part|>x<|/part|>", "<|part|>kept!", "<|part|>y<|/part|>"]
+    assert [chat_format.read_piece(r.piece)[1] for r in formatted.orderBy("conv_id").collect()] == expected
+    got = chat_format.conversation_digests(formatted).orderBy("conv_id").collect()
+    assert [(r.loss_chars, r.loss_sha256) for r in got] == [(len(t), hashlib.sha256(t.encode()).hexdigest()) for t in expected]

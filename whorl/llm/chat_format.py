@@ -23,9 +23,10 @@ FORMATTED = ("conv_id long, turn long, piece string, loss_start int, loss_end in
 
 # Control strings: start and end of a turn, and the frame of a placeholder.
 START, END, OPEN, CLOSE = "<|turn|>", "<|end|>", "<|part|>", "<|/part|>"
-# "<|" begins every control string; a backslash escapes it and itself inside texts.
-_SPECIAL = re.compile(r"\\|<\|")
-_ESCAPED = re.compile(r"\\(\\|<\|)")
+# "<|" begins every control string. Inside texts a backslash parts the two characters, so
+# no text holds a control string; a backslash also escapes itself.
+_SPECIAL = re.compile(r"\\|(?<=<)\|")
+_ESCAPED = re.compile(r"\\(\\|\|)")
 _PLACEHOLDER = re.compile(re.escape(OPEN) + ".*?" + re.escape(CLOSE), re.S)
 
 
@@ -57,7 +58,10 @@ class PartVisitor:
 
     def visit_text(self, part: dict) -> None:
         text = part["text"] or ""
-        self.pieces.append(escape(text))
+        if text:
+            # Two texts in a row mustn't make up a control string where they meet.
+            parted = text[0] == "|" and self.pieces and self.pieces[-1].endswith("<")
+            self.pieces.append(("\\" if parted else "") + escape(text))
         self.n_tokens += math.ceil(len(text) / 4)
 
     def visit_image(self, part: dict) -> None:
