@@ -3,12 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before
 kept and ``sf_dir`` the folder of the label and benchmark tables. All stages but the
 last return the columns of ``docs``. Rows without a doc_id can't be looked up in a
-stage's verdicts and stay; rows that repeat a doc_id share its verdict.
+stage's verdicts and stay; rows that repeat a doc_id share its verdict. The mix counts
+and takes every row by itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whorl.llm.decontamination import contamination
 from whorl.llm.jaccard_join import near_duplicates
@@ -46,9 +48,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes, with ``copies``: how often training reads each."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").groupBy("doc_id").max("copies")
-    copies = copies.toDF("doc_id", "copies")
-    return docs.drop("copies").join(copies, "doc_id")
+    docs = docs.drop("copies")
+    # Stored with their numbers: a second reading could number the rows differently.
+    numbered = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
+    copies = mix_sources(numbered, row="mix_row").where("copies > 0").select("mix_row", "copies")
+    return numbered.join(copies, "mix_row").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -127,18 +127,21 @@ def _corrected(mixed: DataFrame, rounds: int = 3) -> DataFrame:
     return mixed
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                row: str | None = None) -> DataFrame:
     """How often each document goes into the mix.
 
     Returns doc_id, source, size (words), source_size, target (both of its source),
     copies (0 to 2) and taken (copies * size), one row per document row. Null and
     empty texts have size 0 and are taken once, as they cost nothing. Documents
     without a source form one source. Exact repeats of a row count separately.
+    ``row`` may name a column with a different whole number in every row, which is then
+    returned too: doc_ids can be null or repeated, so they don't always find the row again.
     """
     size = F.regexp_count(filled(F.col("text")), F.lit(WORD)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     sized = stored(documents.select("doc_id", "source", size.alias("size"), key.alias("key"),
-                                    F.monotonically_increasing_id().alias("row")), "mix-documents")
+                                    (F.col(row) if row else F.monotonically_increasing_id()).alias("row")), "mix-documents")
     totals = sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     sizes = stored(sized.where("size > 0").groupBy("key", "size").agg(F.count("*").alias("n")), "mix-sizes")
     sources = stored(solve_tilts(sizes, source_targets(totals, weights, share)).drop("source"), "mix-tilts")
@@ -146,6 +149,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     rate = F.round(MILLION * _rate(F.col("tilt"), F.col("size"), F.col("mean"))).cast("long")
     rated = sized.join(sources, "key").withColumn("rate", rate).drop("tilt", "mean")
     empty = rated.where("size = 0").withColumn("copies", F.lit(1))
-    columns = ["doc_id", "source", "size", "source_size", "target", "copies"]
+    columns = ["doc_id", "source", "size", "source_size", "target", "copies", *(["row"] if row else [])]
     mixed = _corrected(stored(_rounded(rated.where("size > 0")), "mix-copies")).select(*columns)
-    return mixed.unionByName(empty.select(*columns)).withColumn("taken", (F.col("copies") * F.col("size")).cast("long"))
+    mixed = mixed.unionByName(empty.select(*columns)).withColumn("taken", (F.col("copies") * F.col("size")).cast("long"))
+    return mixed.withColumnRenamed("row", row) if row else mixed
