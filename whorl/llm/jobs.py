@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from whorl.llm.chat_format import conversation_digests, format_turns, text_parts
 from whorl.llm.decontamination import contamination
 from whorl.llm.html_text import extract_text, fit_page_model
+from whorl.llm.importance_sampling import resample
 from whorl.llm.jaccard_join import near_duplicates
 from whorl.llm.licenses import find_licenses, known_licenses
 from whorl.llm.mixing import mix_sources
 from whorl.llm.pii import fit_span_model, span_report
 from whorl.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from whorl.llm.ranked_search import rank_documents
 from whorl.llm.repeated_text import remove_repeats
 from whorl.llm.site_quality import classify_quality, fit_quality_model
 from whorl.llm.text import table
+from whorl.llm.url_rules import crawl_scope, judge_urls
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +80,18 @@ def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, read them back and summarise each."""
     return conversation_digests(format_turns(text_parts(conversations)))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the crawl scope allows the address of every web page."""
+    return judge_urls(table(spark, root, "pages"), crawl_scope(spark))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The best-matching documents for the text of every benchmark item."""
+    return rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
