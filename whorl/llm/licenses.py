@@ -10,12 +10,13 @@ licence doesn't.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whorl.llm.text import filled
+from whorl.llm.text import evaluated, filled
 
 # Licence ids with the names that notices give them.
 NAMES = {
@@ -61,18 +62,20 @@ HEADERS = [("Apache-2.0", _APACHE), ("MPL-2.0", _MOZILLA)] + [
 # What ends the terms of a text that goes on with advice on how to apply them.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-# Usual spellings of one word, as regular expressions on lower-case text.
-SPELLINGS = {"licen[cs]e": "license", "licen[cs]ed": "licensed", "sub-?licen[cs]e": "sublicense", "copyright owner": "copyright holder",
-             "merchantib?ility": "merchantability", "non-?commercial": "noncommercial", "per cent": "percent", "&": "and",
-             "ver\\.|version": "v",
+# Other spellings as regular expressions on lower-case text: the usual one, and what a text must contain to be changed.
+SPELLINGS = {"licen[cs]e": ("license", ["licenc"]), "licen[cs]ed": ("licensed", ["licenc"]),
+             "sub-?licen[cs]e": ("sublicense", ["licenc", "sub-licen"]), "copyright owner": ("copyright holder", ["copyright owner"]),
+             "merchantib?ility": ("merchantability", ["merchanti"]), "non-?commercial": ("noncommercial", ["non-commercial"]),
+             "per cent": ("percent", ["per cent"]), "&": ("and", ["&"]), "ver\\.|version": ("v", ["ver.", "version"]),
              # Some licences name their owner here.
-             "neither[^\\p{L}]+the[^\\p{L}]+names?[^\\p{L}]+of[^.;]{1,200}?[^\\p{L}]nor[^\\p{L}]+the[^\\p{L}]+names": "neither the name nor the names"}
+             "neither[^\\p{L}]+the[^\\p{L}]+names?[^\\p{L}]+of[^.;]{1,200}?[^\\p{L}]nor[^\\p{L}]+the[^\\p{L}]+names":
+             ("neither the name nor the names", ["neither"])}
 # Lines that state a copyright, not those of a licence text that happen to start with the word.
 COPYRIGHT_LINE = ("(?im)^[^\\p{L}\\p{N}\\n]*(copyright(?![\\x20\\t]*$|[\\x20\\t,]+(and|are|as|by|disclaimer|doctrines|holders?|if|in|interest|is|law|laws|"
                   "license|licenses|like|notices?|on|or|owners?|ownership|permission|resulting|rights?|status|statements?|that|the[\\x20\\t]+(software|library)|to|treaty)\\b)|"
                   "\\(c\\)[\\x20\\t]*(copyright|[0-9<\\[])|©|all rights reserved)[^\\n]*$")
-# Words of which any longer known text has one, in canonical and in any spelling.
-LEGAL, LEGAL_SPELT = "licens|warrant|permission", "(?i)licen[cs]|warrant|permission"
+# Beginnings of words of which any longer known text has one, in canonical and in any spelling.
+LEGAL, LEGAL_SPELT = "licens|warrant|permission", ["licens", "licenc", "warrant", "permission"]
 
 
 # No spelling is more than so many times as long as the word that replaces it.
@@ -83,12 +86,24 @@ def _without_copyright(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
 
 
+def _words_and_numbers(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, "[^\\p{L}\\p{N}]+", " "))
+
+
+def _usual_spelling(text: Column) -> Column:
+    for spelling, (word, _) in SPELLINGS.items():
+        text = F.regexp_replace(text, f"(?<![\\p{{L}}\\p{{N}}])(?:{spelling})(?![\\p{{L}}])" if spelling[0].isalpha() else spelling, word)
+    return text
+
+
+def _has_any(text: Column, pieces: list[str]) -> Column:
+    """Whether the text contains one of ``pieces``: much faster than a regular expression."""
+    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(piece)) for piece in pieces])
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words and numbers in one spelling, joined by blanks, without copyright lines."""
-    text = _without_copyright(text)
-    for spelling, word in SPELLINGS.items():
-        text = F.regexp_replace(text, f"(?<![\\p{{L}}\\p{{N}}])(?:{spelling})(?![\\p{{L}}])" if spelling[0].isalpha() else spelling, word)
-    return F.trim(F.regexp_replace(text, "[^\\p{L}\\p{N}]+", " "))
+    return _words_and_numbers(_usual_spelling(_without_copyright(text)))
 
 
 def _full_texts() -> list[tuple[str, str]]:
@@ -112,9 +127,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def _parts(text: Column, pattern: str) -> Column:
-    """The text cut at ``pattern``, as (part, letters) without parts that have no letter or digit."""
-    letters = lambda part: F.regexp_count(_without_copyright(part), F.lit("[\\p{L}\\p{N}]"))
-    return F.filter(F.transform(F.split(text, pattern), lambda p: F.struct(p.alias("part"), letters(p).alias("letters"))), lambda p: p["letters"] > 0)
+    """The text cut at ``pattern``, without copyright lines and then without parts that have no letter or digit."""
+    return F.filter(F.transform(F.split(text, pattern), _without_copyright), lambda part: part.rlike("[\\p{L}\\p{N}]"))
 
 
 # A paragraph ends at a line without letters, as in comments; no text holds the last pattern.
@@ -136,18 +150,24 @@ def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     named = known.select("license_id", F.sha2("form", 256).alias("known"), _parts(F.col("text"), PARAGRAPH).alias("run"))
     runs = named.where(F.size("run") > 1).select("license_id", "known", F.size("run").alias("n"), F.posexplode("run").alias("k", "p"))
     digests = named.select("license_id", "known", F.lit(1).alias("n"), F.lit(0).alias("k"), F.col("known").alias("digest")).unionByName(
-        runs.select("license_id", "known", "n", "k", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))).distinct()
+        runs.select("license_id", "known", "n", "k", F.sha2(canonical(F.col("p")), 256).alias("digest"))).distinct()
 
     text = F.col("text")
     texts = documents.where("doc_id is not null").select("doc_id", filled(text).alias("text"))
-    # A part with more letters than any known text could be spelt with needs no digest.
-    limit = F.when(text.rlike(LEGAL_SPELT), longest_any).otherwise(longest_plain)
-    split = {kind: texts.select("doc_id", F.xxhash64("text").alias("row"), limit.alias("limit"), F.lit(kind == WHOLE).alias("whole"),
-                                F.posexplode(_parts(text, kind)).alias("at", "p")) for kind in (PARAGRAPH, LINE, WHOLE)}
+    texts = evaluated(texts, ["doc_id", "text"], row=F.xxhash64("text"))
+    split = {kind: texts.select("doc_id", "row", F.lit(kind == WHOLE).alias("whole"), F.posexplode(_parts(text, kind)).alias("at", "part"))
+             for kind in (PARAGRAPH, LINE, WHOLE)}
     # Only paragraphs form runs; a line or whole text has to match alone.
-    looked_up = split[PARAGRAPH].withColumn("alone", F.lit(False)).unionByName(
-        split[LINE].unionByName(split[WHOLE]).withColumn("alone", F.lit(True))).where("p.letters <= limit")
-    looked_up = looked_up.select("doc_id", "row", "at", "whole", "alone", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))
+    parts = split[PARAGRAPH].withColumn("alone", F.lit(False)).unionByName(
+        split[LINE].unionByName(split[WHOLE]).withColumn("alone", F.lit(True)))
+    # A part with more letters than any known text could be spelt with needs no digest. Most are told by their beginning.
+    part = F.col("part")
+    too_long = part.rlike(f"^(?:[^\\p{{L}}\\p{{N}}]*+[\\p{{L}}\\p{{N}}]){{{longest_plain + 1}}}")
+    keep = ["doc_id", "row", "at", "whole", "alone"]
+    parts = evaluated(parts.where(_has_any(part, LEGAL_SPELT) | ~too_long), [*keep, "part"], plain=_words_and_numbers(part))
+    other = _has_any(part, sorted({piece for _, pieces in SPELLINGS.values() for piece in pieces}))
+    form = F.when(other, _words_and_numbers(_usual_spelling(part))).otherwise(F.col("plain"))
+    looked_up = evaluated(parts.where(F.char_length("plain") <= longest_any), keep, digest=F.sha2(form, 256))
     found = (looked_up.join(F.broadcast(digests) if digests.count() <= 100_000 else digests, "digest").where("n = 1 or not alone")
              .groupBy("doc_id", "row", "license_id", "known", "n", (F.col("at") - F.col("k")).alias("start"))
              .agg(F.count_distinct("k").alias("found"), F.max("whole").alias("whole")).where("found = n")
