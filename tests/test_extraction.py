@@ -145,9 +145,9 @@ def test_mate_ranks_find_identical_mates_first(spark):
     # Brute force for f2: 1 + other second impressions scoring at least the mate's score.
     pairs = spark.createDataFrame([("c/f2_01", g) for g in ("c/s1_01", "c/s2_01", "c/s3_01")],
                                   "probe_id string, gallery_id string")
-    from whorl.operators.matching import score_listed_pairs
+    from whorl.operators.pair_scores import score_listed
     from whorl.operators.templates import with_minutiae
-    scores = {r.gallery_id: r.score for r in score_listed_pairs(
+    scores = {r.gallery_id: r.score for r in score_listed(
         pairs, with_minutiae(features.where("xyt is not null").withColumnRenamed("image_id", "template_id"),
                              ["template_id"])).collect()}
     mate = scores["c/s2_01"]

@@ -1,4 +1,4 @@
-"""The bucketed scorer against a brute-force scorer, and its invariances.
+"""Both scorers against a brute-force scorer, and its invariances.
 
 Templates here are made up for the test: random minutiae, and copies of them
 turned by a multiple of 90 degrees and shifted.
@@ -7,10 +7,13 @@ turned by a multiple of 90 degrees and shifted.
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from whorl.operators import matching as mt
+from whorl.operators import pair_scores
+from whorl.operators.pair_scores import score_all, score_listed
 from whorl.operators.templates import explode_minutiae, with_minutiae
 
 
@@ -78,11 +81,11 @@ def _with_m(spark, rows):
     return with_minutiae(df, ["template_id"])
 
 
-def test_bucketed_listed_pairs_equal_brute_force(spark, templates):
+def test_listed_pairs_equal_brute_force(spark, templates):
     by_id = dict(templates)
     pairs = [(p, g) for p in by_id for g in by_id]
     pdf = spark.createDataFrame(pairs, "probe_id bigint, gallery_id bigint")
-    got = {(r.probe_id, r.gallery_id): r.score for r in mt.score_listed_pairs(pdf, _with_m(spark, templates)).collect()}
+    got = {(r.probe_id, r.gallery_id): r.score for r in score_listed(pdf, _with_m(spark, templates)).collect()}
     want = {(p, g): brute_force_score(by_id[p], by_id[g]) for p, g in pairs}
     assert got == want
 
@@ -95,21 +98,36 @@ def test_block_votes_equal_listed_pairs(spark, templates):
     ids = [i for i, _ in templates]
     pdf = spark.createDataFrame([(p, g) for p in ids for g in ids], "probe_id bigint, gallery_id bigint")
     listed = {(r.probe_id, r.gallery_id): r.score
-              for r in mt.score_listed_pairs(pdf, side).collect() if r.score > 0}
-    assert block == listed == forced
+              for r in score_listed(pdf, side).collect() if r.score > 0}
+    whole = {(r.probe_id, r.gallery_id): r.score for r in score_all(side, side).collect()}
+    assert len(whole) == len(ids) ** 2 and {k: v for k, v in whole.items() if v} == block == listed == forced
+
+
+def test_work_beyond_one_chunk_and_unknown_templates(spark, templates, monkeypatch):
+    side = _with_m(spark, templates)
+    pairs = spark.createDataFrame([(0, 10), (1, 12), (1, 99), (None, 1)], "probe_id bigint, gallery_id bigint")
+    monkeypatch.setattr(pair_scores, "CHUNK", 50)
+    by_id = dict(templates)
+    probes, gallery = ([r.m for r in side.where(F.col("template_id").isin(ids)).orderBy("template_id").collect()] for ids in ([0, 1], [10, 12]))
+    kind = pa.list_(pa.struct([(name, pa.int32()) for name in ("x", "y", "theta", "quality")]))
+    column = lambda rows: pa.array([[r.asDict() for r in m] for m in rows], kind)
+    assert pair_scores._scores(column(probes), column(gallery))[0].to_pylist() == [
+        brute_force_score(by_id[0], by_id[10]), brute_force_score(by_id[1], by_id[12])]
+    unknown = score_listed(pairs, side).where("gallery_id = 99 or probe_id is null").collect()
+    assert [r.score for r in unknown] == [0, 0]
 
 
 def test_score_ignores_rotation_and_translation(spark, templates):
     by_id = dict(templates)
     pdf = spark.createDataFrame([(0, 0), (0, 10), (0, 11), (1, 13)], "probe_id bigint, gallery_id bigint")
-    got = {(r.probe_id, r.gallery_id): r.score for r in mt.score_listed_pairs(pdf, _with_m(spark, templates)).collect()}
+    got = {(r.probe_id, r.gallery_id): r.score for r in score_listed(pdf, _with_m(spark, templates)).collect()}
     assert got[(0, 10)] == got[(0, 0)] == got[(0, 11)] == brute_force_score(by_id[0], by_id[0])
     assert got[(1, 13)] == brute_force_score(by_id[1], by_id[1])
 
 
 def test_empty_and_single_minutia_score_zero(spark, templates):
     pdf = spark.createDataFrame([(3, 0), (4, 0), (4, 4), (0, 3)], "probe_id bigint, gallery_id bigint")
-    got = mt.score_listed_pairs(pdf, _with_m(spark, templates)).collect()
+    got = score_listed(pdf, _with_m(spark, templates)).collect()
     assert len(got) == 4 and all(r.score == 0 for r in got)
 
 

@@ -48,12 +48,9 @@ ANGLE_BUCKETS = 360 // ANGLE_BUCKET
 # search; above it both sides are shuffled on the bucket key instead.
 BROADCAST_EDGE_ROWS = 2_000_000
 
-# Largest distinct pair list broadcast when scoring listed pairs.
-BROADCAST_PAIR_ROWS = 1_000_000
 
-
-def spread(df: DataFrame, key: str = "template_id") -> DataFrame:
-    """Hash-spread rows by ``key`` over ``spark.sql.shuffle.partitions`` tasks.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows by ``keys`` (template_id by default) over ``spark.sql.shuffle.partitions`` tasks.
 
     Used before a step that multiplies each row many times. The partitioning
     expression is a hash of the key rather than the key itself, so Spark keeps
@@ -61,7 +58,7 @@ def spread(df: DataFrame, key: str = "template_id") -> DataFrame:
     adaptive execution merges into a few tasks by input bytes alone.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, F.xxhash64(key))
+    return df.repartition(n, F.xxhash64(*(keys or ["template_id"])))
 
 
 def _bucket(d: Column, b1: Column, b2: Column) -> Column:
@@ -205,47 +202,6 @@ def block_votes(probes: DataFrame, gallery: DataFrame, block: list[str],
     return votes_to_scores(_bin_votes(joined))
 
 
-def listed_pair_votes(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
-    """Scores of the listed ``(probe_id, gallery_id)`` pairs with any agreement.
-
-    The pair list is joined to the gallery template's edges, then to the probe's
-    bucketed edges on ``(probe_id, bucket)``: the join key carries the pair, so
-    only listed pairs are ever compared, and a probe's edges spread over many
-    buckets even when one template is in many requests.
-    """
-    cols = ["d", "phi", "b1", "b2", "bucket"]
-    ids = pairs.select("probe_id", "gallery_id").distinct()
-    wanted = with_m.join(
-        ids.select(F.col("probe_id").alias("template_id"))
-        .unionByName(ids.select(F.col("gallery_id").alias("template_id"))).distinct(),
-        "template_id", "left_semi")
-    edges = template_edges(wanted, ["template_id"])
-    ge = _prefixed(gallery_buckets(edges), "g_", ["template_id", *cols])
-    pe = _prefixed(probe_buckets(both_directions(edges)), "p_", ["template_id", *cols])
-    # Exploded edges are far larger than their size estimates: never let the
-    # planner broadcast them. The pair list is broadcast only below a counted
-    # size, so the gallery edges then need no shuffle of their own.
-    if ids.count() <= BROADCAST_PAIR_ROWS:
-        gallery_side = ge.join(F.broadcast(ids), F.col("gallery_id") == F.col("g_template_id"))
-    else:
-        gallery_side = ids.join(ge.hint("shuffle_hash"), F.col("gallery_id") == F.col("g_template_id"))
-    joined = gallery_side.join(pe.hint("shuffle_hash"), (F.col("probe_id") == F.col("p_template_id"))
-                               & (F.col("g_bucket") == F.col("p_bucket")))
-    return votes_to_scores(_bin_votes(joined.where(agreement())))
-
-
-def with_zero_scores(pairs: DataFrame, scored: DataFrame) -> DataFrame:
-    """Every pair of ``pairs`` with its score; pairs without votes score 0."""
-    return (pairs.join(scored.select("probe_id", "gallery_id", "score"),
-                       ["probe_id", "gallery_id"], "left")
-            .withColumn("score", F.coalesce(F.col("score"), F.lit(0)).cast("int")))
-
-
-def score_listed_pairs(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
-    """``pairs`` (probe_id, gallery_id, ...) with column ``score`` added."""
-    return with_zero_scores(pairs, listed_pair_votes(pairs, with_m))
-
-
 def rank_within_probe(scores: DataFrame, k: int) -> DataFrame:
     """Top ``k`` gallery templates per probe by score desc, gallery_id asc.
 

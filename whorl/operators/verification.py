@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from whorl.operators.matching import score_listed_pairs
+from whorl.operators.pair_scores import score_listed
 from whorl.operators.templates import with_minutiae
 
 
@@ -33,7 +33,7 @@ def score_requests(requests: DataFrame, current: DataFrame) -> DataFrame:
                      F.col("gallery_template_id").alias("gallery_id")).distinct())
     scorable = (pairs.join(ids.withColumnRenamed("template_id", "probe_id"), "probe_id", "left_semi")
                 .join(ids.withColumnRenamed("template_id", "gallery_id"), "gallery_id", "left_semi"))
-    scored = score_listed_pairs(scorable, with_m)
+    scored = score_listed(scorable, with_m)
     return requests.join(
         scored.select(F.col("probe_id").alias("probe_template_id"),
                       F.col("gallery_id").alias("gallery_template_id"), "score"),
@@ -172,7 +172,7 @@ def verify_as_of(dedup: DataFrame, templates: DataFrame, verified: DataFrame) ->
     scorer on version keys. ``changed`` flags a differing score or exactly one
     null compared with ``verified``.
     """
-    from whorl.operators.matching import score_listed_pairs
+    from whorl.operators.pair_scores import score_listed
     from whorl.operators.templates import with_minutiae
 
     req = dedup.where(F.col("gallery_template_id").isNotNull())
@@ -200,7 +200,7 @@ def verify_as_of(dedup: DataFrame, templates: DataFrame, verified: DataFrame) ->
     pairs = (older.select("request_id", F.col("p_version").alias("probe_id"), F.col("g_version").alias("gallery_id"))
              .join(usable_ids.withColumnRenamed("template_id", "probe_id"), "probe_id", "left_semi")
              .join(usable_ids.withColumnRenamed("template_id", "gallery_id"), "gallery_id", "left_semi"))
-    rescored = score_listed_pairs(pairs, with_minutiae(texts, ["template_id"]))
+    rescored = pairs.join(score_listed(pairs, with_minutiae(texts, ["template_id"])), ["probe_id", "gallery_id"])
     joined = (verified.select("request_id", F.col("score").alias("latest"))
               .join(rescored.select("request_id", F.col("score").alias("_older")), "request_id", "left")
               .join(same, "request_id", "left"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from whorl.operators import grouping, searches
 from whorl.operators.grouping import groups_cte
-from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES, with_zero_scores
+from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES
 from whorl.operators.templates import MINUTIAE_CTES, TEMPLATE_COLUMNS, with_minutiae
 from whorl.plans.common import log, output_dir, templates_current, write_observed
 from whorl.plans.extraction import run_extraction
@@ -59,9 +59,7 @@ def project_nested(spark: SparkSession, root: str) -> DataFrame:
 
 def score_groups(groups: DataFrame, current: DataFrame, probe_name: str, gallery_name: str) -> DataFrame:
     """Every pair of the two named groups with its score (0 without votes)."""
-    pairs = grouping.pair_all(groups, probe_name, gallery_name)
-    votes = searches.all_pair_votes(groups, current, probe_name, gallery_name)
-    return with_zero_scores(pairs, votes)
+    return searches.score_groups(groups, current, probe_name, gallery_name).drop("n_agreements")
 
 
 def match_groups(spark: SparkSession, root: str, out: str | None = None,
