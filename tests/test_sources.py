@@ -1,5 +1,6 @@
 """Reading a folder of card files gives back the tables it was written from."""
 
+import hashlib
 import os
 import tempfile
 
@@ -38,26 +39,37 @@ def test_card_folder_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write_tree(root, os.path.join(folder, "cards-root"))
     out = os.path.join(folder, "tables")
-    tables = compact_card_folder(spark, os.path.join(folder, "cards-root"), out)
+    report = compact_card_folder(spark, os.path.join(folder, "cards-root"), out)
 
-    given = read_table(spark, root, "manifest_lines")
-    assert _rows(tables["manifest_lines"], ["manifest", "line_no", "line"]) == \
-        _rows(given, ["manifest", "line_no", "line"])
-    # File scans skip zero-length files: every other file comes back byte for byte.
-    blob = [F.col("path"), F.col("length"), F.md5("content")]
-    images = read_table(spark, root, "image_files")
-    assert _rows(tables["image_files"], blob) == _rows(images.where(F.col("length") > 0), blob)
-    sidecars = read_table(spark, root, "sidecar_files")
-    assert _rows(tables["sidecar_files"], ["path", "text"]) == \
-        _rows(sidecars.where(F.length("text") > 0), ["path", "text"])
+    columns = {"manifest_lines": ["manifest", "line_no", "line"], "sidecar_files": ["path", "text"],
+               "image_files": [F.col("path"), F.col("length"), F.md5("content")]}
+    for name, cols in columns.items():
+        assert _rows(read_table(spark, out, name), cols) == _rows(read_table(spark, root, name), cols)
+    assert report.count() == report.select("path").distinct().count() == sum(len(files) for _, _, files in os.walk(os.path.join(folder, "cards-root")))
 
     loaded = intake.load_images(spark, out, out=os.path.join(folder, "load-a"))
     expected = intake.load_images(spark, root, out=os.path.join(folder, "load-b"))
     cols = ["image_id", "gender", "pattern_class", "history", "png_checksum"]
-    # Only stems whose image file is empty drop out: they are absent from the folder scan.
-    empty = images.where(F.col("length") == 0).select(F.regexp_replace("path", r"\.png$", "").alias("image_id"))
-    assert empty.count() > 0
-    assert _rows(loaded, cols) == _rows(expected.join(empty, "image_id", "left_anti"), cols)
+    assert _rows(loaded, cols) == _rows(expected, cols)
+
+
+def test_card_folder_with_odd_names_and_empty_files(spark):
+    # Made-up files.
+    files = {"a b/x 1%.png": b"\x89PNG", "a b/x 1%.txt": "Gender: M\r\n\u00e9".encode(), "a b/md5/l+%20.lst": b"one\r\n\n two\n\n", "empty.lst": b"",
+             "\u00e9/empty.png": b"", "\u00e9/.hidden.txt": b"", "_b/no-end.lst": b"x\ny", "c/upper.TXT": b"\xff\x00"}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, "in", path)), exist_ok=True)
+        with open(os.path.join(folder, "in", path), "wb") as file:
+            file.write(content)
+    report = compact_card_folder(spark, f"{folder}/in", f"{folder}/out").collect()
+    rows = {"a b/md5/l+%20.lst": 4, "empty.lst": 0, "_b/no-end.lst": 2}
+    kind = lambda p: {"lst": "list", "txt": "sidecar"}.get(p.split(".")[-1], "image")
+    assert {r.path: tuple(r)[1:] for r in report} == {
+        p: (kind(p), len(c), hashlib.md5(c).hexdigest(), rows.get(p, 1)) for p, c in files.items()}
+    lines = read_table(spark, f"{folder}/out", "manifest_lines")
+    assert _rows(lines.where("manifest like 'a%'"), ["line_no", "line"]) == [(1, "one\r"), (2, ""), (3, " two"), (4, "")]
+    assert lines.select("line_id").distinct().count() == 6
 
 
 def test_append_table_adds_rows(spark):

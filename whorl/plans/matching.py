@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from whorl.operators import grouping, searches
 from whorl.operators.grouping import groups_cte
 from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES
+from whorl.operators.score_updates import EMPTY, STORED, updated_scores
 from whorl.operators.templates import MINUTIAE_CTES, TEMPLATE_COLUMNS, with_minutiae
 from whorl.plans.common import log, output_dir, templates_current, write_observed
 from whorl.plans.extraction import run_extraction
 from whorl.sources.tables import path_exists, read_table, table_path
+from whorl.sources.versions import has_version, read_version, write_version
 
 DEFAULT_GROUPS = dict(probe_name="probe", probe_fraction=0.001,
                       gallery_name="gallery", gallery_fraction=0.01, seed=42)
@@ -82,6 +84,24 @@ def match_groups(spark: SparkSession, root: str, out: str | None = None,
     return stored
 
 
+def update_scores(spark: SparkSession, root: str, store: str, probe_name: str = "probe", probe_fraction: float = 0.001,
+                  gallery_name: str = "gallery", gallery_fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Bring the scores kept in ``store`` up to date with the templates under ``root``.
+
+    The first run scores all pairs; later ones only those that are new or have a changed
+    template, and a run without deliveries scores none. Replaces the tables ``groups``
+    and ``scores`` of the store (see ``sources.versions``) and returns every pair with
+    ``change``: 'new', 'rescored' or 'kept'. A failed run leaves the old scores readable.
+    """
+    grouping.check_group_arguments(probe_name, probe_fraction, gallery_name, gallery_fraction)
+    current = templates_current(spark, root)
+    groups = write_version(grouping.make_groups(current, probe_name, probe_fraction, gallery_name, gallery_fraction, seed), f"{store}/groups")
+    scores = f"{store}/scores"
+    stored = read_version(spark, scores) if has_version(spark, scores) else spark.createDataFrame([], EMPTY)
+    updated = write_version(updated_scores(stored.select(*STORED), groups, current, probe_name, gallery_name), scores)
+    return updated.select("probe_id", "gallery_id", "score", "change")
+
+
 def match_report(spark: SparkSession, root: str, out: str | None = None,
                  probe_name: str = "probe", probe_fraction: float = 0.001,
                  gallery_name: str = "gallery", gallery_fraction: float = 0.01,

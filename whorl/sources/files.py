@@ -1,89 +1,121 @@
 """Read a folder of scanned cards into the three intake tables.
 
-A card folder holds checksum lists (``*.lst``), image files and one metadata
-sidecar (``.txt``) per image, at any depth. Spark's file sources read them in
-parallel on executors: lists and sidecars as whole texts, images as bytes.
-Every path is made relative to the folder, the form the checksum lists use.
-Compacting the small files into three Parquet tables once lets every later
-job scan columns instead of opening thousands of files again.
-
-Spark's file scans skip zero-length files, so an empty image, sidecar or list
-in the folder is absent from these tables; the loader then rejects its stem as
-having a missing file. Finding them would need a listing of every file on the
-driver, which does not scale to large card stores.
+A card folder holds checksum lists (``*.lst``), image files and one metadata sidecar
+(``.txt``) per image, at any depth. Spark's own file sources list such a folder on the driver,
+skip empty files and encode odd characters of some names. Here executors list the folders, one
+level after the other, and read the files, so every file keeps its exact name and an empty one
+its row. Compacting the small files into three Parquet tables once lets every later job scan
+columns instead of opening thousands of files again.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whorl.session import work_dir
 from whorl.sources.tables import SCHEMAS, replace_table, table_path
 
-LIST_GLOB = "*.lst"
-SIDECAR_GLOB = "*.txt"
+# Size of a written file, and the folders that one task lists.
+TARGET_BYTES = 128 << 20
+FOLDERS_PER_TASK = 50
 
+_LISTED = "path string, is_folder boolean, modified timestamp, length long"
 
-def _relative(file_path: Column, folder: str) -> Column:
-    """``file_path`` (a URI from a file source) relative to ``folder``."""
-    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", folder).rstrip("/")
-    return F.regexp_replace(file_path, "^.*?" + re.escape(bare) + "/", "")
 
+def _children(folder: str):
+    """A function for ``mapInArrow`` that lists the folders in column ``path``, relative to ``folder``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        root = root.rstrip("/")
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                found = store.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/") or "/"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([f.path[len(root):].lstrip("/") for f in found], pa.string()),
+                    pa.array([f.type == fs.FileType.Directory for f in found], pa.bool_()),
+                    pa.array([f.mtime or datetime.fromtimestamp(0, timezone.utc) for f in found], pa.timestamp("us", "UTC")),
+                    pa.array([f.size or 0 for f in found], pa.int64())], ["path", "is_folder", "modified", "length"])
+    return run
 
-def _reader(spark: SparkSession, glob: str | None):
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return reader.option("pathGlobFilter", glob) if glob else reader
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``: path (relative, as it is named), modified, length, kind.
+
+    kind is 'list' for names that end in ``.lst``, 'sidecar' for ``.txt``, else 'image'. Each
+    level's folders are listed by executors and stored, so no list passes through the driver.
+    """
+    store = work_dir(spark, "card-folder")
+    folders, depth = spark.createDataFrame([("",)], "path string"), 0
+    while True:
+        level = f"{store}/level={depth}"
+        folders.mapInArrow(_children(folder), _LISTED).write.parquet(level)
+        found = spark.read.parquet(level).where("is_folder").select("path")
+        n = found.count()
+        if not n:
+            break
+        folders, depth = found.repartition(1 + n // FOLDERS_PER_TASK), depth + 1
+    path = F.col("path")
+    kind = F.when(path.endswith(".lst"), "list").when(path.endswith(".txt"), "sidecar").otherwise("image")
+    return spark.read.parquet(store).where("not is_folder").select("path", "modified", "length", kind.alias("kind"))
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``, the bytes of each file in ``files`` (path, modified, length), dealt into parts of about ``TARGET_BYTES``.
+
+    ``length`` becomes the number of bytes read.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for k, path in enumerate(batch.column("path").to_pylist()):
+                with store.open_input_stream(f"{root.rstrip('/')}/{path}", compression=None) as file:
+                    content = file.read()
+                yield pa.RecordBatch.from_arrays([batch.column("path").slice(k, 1), batch.column("modified").slice(k, 1),
+                                                  pa.array([len(content)], pa.int64()), pa.array([content], pa.binary())],
+                                                 ["path", "modified", "length", "content"])
+
+    size = files.agg(F.sum("length")).first()[0] or 0
+    dealt = files.select("path", "modified").repartition(1 + size // TARGET_BYTES, F.xxhash64("path"))
+    return dealt.mapInArrow(read, "path string, modified timestamp, length long, content binary")
 
-def read_list_lines(spark: SparkSession, folder: str, glob: str = LIST_GLOB) -> DataFrame:
-    """One row per line of every checksum list: (line_id, manifest, line_no, line).
 
-    ``line_no`` counts from 1 within its list; ``line_id`` is a hash of the list
-    path and line number, so rereading gives the same ids. Lines keep any
-    trailing ``\\r``; the manifest parser deals with it.
+def list_lines(lists: DataFrame) -> DataFrame:
+    """One row per line of every checksum list (path, content): line_id, manifest, line_no, line.
+
+    Only ``\\n`` ends a line, and the last one may lack it. ``line_id`` is unique within the result.
     """
-    texts = _reader(spark, glob).text(folder, wholetext=True)
-    named = texts.select(_relative(F.col("_metadata.file_path"), folder).alias("manifest"),
-                         F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("lines"))
-    lines = named.select("manifest", F.posexplode("lines").alias("k", "line"))
-    return lines.select(F.xxhash64("manifest", "k").alias("line_id"), "manifest",
-                        (F.col("k") + 1).cast("int").alias("line_no"), "line")
-
-
-def read_image_files(spark: SparkSession, folder: str,
-                     exclude_globs: tuple[str, ...] = (LIST_GLOB, SIDECAR_GLOB)) -> DataFrame:
-    """Every file but lists and sidecars as (path, modified, length, content), bytes undecoded."""
-    files = _reader(spark, None).format("binaryFile").load(folder)
-    rel = _relative(F.col("path"), folder)
-    keep = ~F.lit(False)
-    for glob in exclude_globs:
-        keep = keep & ~rel.endswith(glob.lstrip("*"))
-    return files.where(keep).select(rel.alias("path"), F.col("modificationTime").alias("modified"),
-                                    "length", "content")
-
-
-def read_sidecar_files(spark: SparkSession, folder: str, glob: str = SIDECAR_GLOB) -> DataFrame:
-    """Every sidecar as (path, modified, text), the whole file as one UTF-8 text."""
-    texts = _reader(spark, glob).text(folder, wholetext=True)
-    return texts.select(_relative(F.col("_metadata.file_path"), folder).alias("path"),
-                        F.col("_metadata.file_modification_time").alias("modified"),
-                        F.col("value").alias("text"))
-
-
-def compact_card_folder(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Write ``manifest_lines``, ``image_files`` and ``sidecar_files`` under ``out``.
-
-    The intake jobs then take ``out`` as their table folder.
+    text = F.col("content").cast("string")
+    whole = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.char_length(text) - 1)).otherwise(text)
+    lines = lists.where("length > 0").select(F.col("path").alias("manifest"), F.posexplode(F.split(whole, "\n")).alias("k", "line"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "manifest", (F.col("k") + 1).cast("int").alias("line_no"), "line")
+
+
+def compact_card_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write ``manifest_lines``, ``image_files`` and ``sidecar_files`` under ``out``, each as few large files.
+
+    The intake jobs then take ``out`` as their table folder. Returns one row per file: path,
+    kind, length, md5 and n_rows, the number of table rows that it gave.
     """
-    tables = {
-        "manifest_lines": read_list_lines(spark, folder),
-        "image_files": read_image_files(spark, folder),
-        "sidecar_files": read_sidecar_files(spark, folder),
-    }
-    written = {}
-    for name, df in tables.items():
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
-        written[name] = replace_table(typed, table_path(out, name))
-    return written
+    files = list_files(spark, folder)
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return replace_table(df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]), table_path(out, name))
+
+    of_kind = lambda kind: read_files(files.where(F.col("kind") == kind), folder)
+    images = write(of_kind("image"), "image_files")
+    sidecars = write(of_kind("sidecar").withColumn("text", F.col("content").cast("string")), "sidecar_files")
+    lists = replace_table(of_kind("list"), f"{work_dir(spark, 'card-lists')}/lists")
+    lines = write(list_lines(lists), "manifest_lines")
+
+    report = lambda df, kind, content, n: df.select("path", F.lit(kind).alias("kind"), F.octet_length(content).cast("long").alias("length"),
+                                                    F.md5(content).alias("md5"), n.cast("long").alias("n_rows"))
+    n_lines = lines.groupBy(F.col("manifest").alias("path")).agg(F.count("*").alias("n"))
+    return (report(images, "image", F.col("content"), F.lit(1))
+            .unionByName(report(sidecars, "sidecar", F.col("text").cast("binary"), F.lit(1)))
+            .unionByName(report(lists.join(n_lines, "path", "left"), "list", F.col("content"), F.coalesce("n", F.lit(0)))))
