@@ -29,6 +29,19 @@ def test_main_text_without_surroundings(spark):
     assert {r.n_chars for r in extract_text(pages.where("page_id = 0"), None).collect()} == {len(text[0])}
 
 
+def test_wrappers_named_after_surroundings_keep_the_article(spark):
+    plain = [page(ARTICLE + f"<p>Number {k}</p>") for k in range(60)]
+    body = plain[0].split("<body>")[1].removesuffix("</body></html>")
+    content = body.replace("<article>", "<div class='content with-sidebar'>").replace("</article>", "</div>")
+    comments = "<div id='comments'>" + "<article class='comment-body'><p>I disagree with all of this.</p></article>" * 20 + "</div>"
+    odd = [f"<body class='single has-sidebar'>{body}", f"<body class='page share-enabled'>{body}", f"<body>{content}",
+           f"<body><form action='/' id='form1'>{body}</form>", f"<body>{body}{comments}"]
+    pages = spark.createDataFrame(enumerate(plain + odd), "page_id long, html string").selectExpr("page_id", "'u' as url", "html")
+    for model in (fit_page_model(pages), None):
+        text = {r.page_id: r.text for r in extract_text(pages, model).collect()}
+        assert text[0].endswith("Number 0") and {text[60 + k] for k in range(5)} == {text[0]}
+
+
 def test_unclosed_head_and_quoted_words_hide_nothing():
     def visible(html):
         read = parse(html)

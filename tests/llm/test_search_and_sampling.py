@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from whorl.llm import ranked_search
 from whorl.llm.importance_sampling import resample
 from whorl.llm.ranked_search import rank_documents
 from whorl.llm.url_rules import crawl_scope, filter_cascade, judge_urls, listed_in
@@ -48,7 +49,9 @@ def _ranking(docs, items, top):
     return sorted(out)
 
 
-def test_ranked_search_equals_scoring_every_document(spark):
+@pytest.mark.parametrize("round_items", [2_000, 3])
+def test_ranked_search_equals_scoring_every_document(spark, monkeypatch, round_items):
+    monkeypatch.setattr(ranked_search, "ROUND_ITEMS", round_items)
     docs = list(enumerate(_texts(80)))
     items = [(1, "The cat runs"), (2, "école, far away"), (3, "unknown"), (4, None), (5, "cat cat 世界"), (6, "")]
     found = rank_documents(spark.createDataFrame([(i, t, "x", 1) for i, t in docs], DOCS).repartition(5),

@@ -179,11 +179,24 @@ def features(page: Page) -> np.ndarray:
     return np.column_stack([kind[:, :5], chars, linked / np.maximum(chars, 1), chars / (nodes + 1), kind[:, 5:]])
 
 
-def known_parts(page: Page) -> np.ndarray:
+def wrappers(page: Page, values: np.ndarray) -> np.ndarray:
+    """Which elements hold the article among other things, whatever their own names say.
+
+    That is an element with an article, a main part or a top heading in it and over half of the
+    page's text outside links, such as a body of class ``has-sidebar`` or a form around the whole page.
+    """
+    holds = np.array([e.tag in ("article", "main", "h1") and not e.words & AROUND for e in page.elements])
+    for k in range(len(holds) - 1, 0, -1):
+        holds[page.elements[k].parent] |= holds[k]
+    text = values[:, FEATURES.index("n_chars")] * (1 - values[:, FEATURES.index("link_share")])
+    return holds & (2 * text > text[0])
+
+
+def known_parts(page: Page, wraps: np.ndarray) -> np.ndarray:
     """1 for elements that hold article text by the page's own markup, 0 for surroundings, -1 if it doesn't say."""
     state = np.full(len(page.elements), -1)
     for k, e in enumerate(page.elements[1:], start=1):
-        if state[e.parent] == 0 or e.tag in AROUND_TAGS or e.words & AROUND:
+        if state[e.parent] == 0 or not wraps[k] and (e.tag in AROUND_TAGS or e.words & AROUND):
             state[k] = 0
         elif state[e.parent] == 1 or e.tag in ("article", "main"):
             state[k] = 1
@@ -193,11 +206,15 @@ def known_parts(page: Page) -> np.ndarray:
     return state
 
 
-def main_text(page: Page, scores: np.ndarray) -> str:
-    """The text of all elements that are kept with everything above them, one line per block."""
+def main_text(page: Page, values: np.ndarray, scores: np.ndarray) -> str:
+    """The text of all elements that are kept with everything above them, one line per block.
+
+    An element that wraps the article stays, so that one wrong wrapper can't take the article with it.
+    """
+    stays = (scores > 0) | wrappers(page, values)
     kept = np.ones(len(page.elements), bool)
     for k, e in enumerate(page.elements[1:], start=1):
-        kept[k] = kept[e.parent] and not e.hidden and scores[k] > 0
+        kept[k] = kept[e.parent] and not e.hidden and stays[k]
     return "\n".join(text for k, text, _ in page.runs if kept[k])
 
 
@@ -224,7 +241,8 @@ def fit_page_model(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Boo
             labels, rows = [], []
             for html in batch.column("html").to_pylist() + [varied(h) for h in batch.column("html").to_pylist()]:
                 page = parse(html)
-                state, values = known_parts(page), features(page)
+                values = features(page)
+                state = known_parts(page, wrappers(page, values))
                 use = (state >= 0) & (values[:, FEATURES.index("n_chars")] > 0)
                 labels += state[use].astype(float).tolist()
                 rows += values[use].tolist()
@@ -247,7 +265,7 @@ def extract_text(pages: DataFrame, model: BoostedTrees | None) -> DataFrame:
             for html in batch.column("html").to_pylist():
                 page = parse(html or "")
                 values = features(page)
-                texts.append(main_text(page, model.scores(values) if model else 0.5 - values[:, 0] - values[:, 1]))
+                texts.append(main_text(page, values, model.scores(values) if model else 0.5 - values[:, 0] - values[:, 1]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -23,8 +23,8 @@ from whorl.llm.text import fold, stored
 from whorl.llm.word_bytes import folded_words, text_blocks
 
 TOP = 50
-# Words of all items together that are searched at once; more items are searched in several rounds.
-ROUND_WORDS = 2_000_000
+# Items, and words of all items together, that are searched at once; more take several rounds.
+ROUND_ITEMS, ROUND_WORDS = 2_000, 2_000_000
 # Scores held at once: classes times items.
 BLOCK_SCORES = 4_000_000
 
@@ -115,7 +115,7 @@ def class_scores(classes: DataFrame, weights: np.ndarray, postings: np.ndarray,
 def _search_round(documents: DataFrame, words: DataFrame, top: int) -> DataFrame:
     """``rank_documents`` for items whose words, ``words``, fit into every task."""
     spark = documents.sparkSession
-    rows = words.orderBy("term", "item_id").collect()  # at most about ``ROUND_WORDS`` or one item
+    rows = words.orderBy("term", "item_id").collect()  # about ``ROUND_WORDS`` at most, or one item's
     if not rows:
         return spark.createDataFrame([], f"item_id {words.schema['item_id'].dataType.simpleString()}, rank int, doc_id long, score long")
     terms = sorted({r["term"] for r in rows})
@@ -160,7 +160,8 @@ def rank_documents(documents: DataFrame, items: DataFrame, top: int = TOP) -> Da
     repeated document row takes a place of its own.
     """
     words = stored(item_words(items), "item-words")
-    rounds = 1 + words.count() // ROUND_WORDS
+    size = words.agg(F.count("*").alias("words"), F.count_distinct("item_id").alias("items")).first()
+    rounds = 1 + max(size["words"] // ROUND_WORDS, size["items"] // ROUND_ITEMS)
     if rounds == 1:
         return _search_round(documents, words, top)
     part = F.pmod(F.xxhash64("item_id"), F.lit(rounds))
