@@ -220,17 +220,17 @@ def rank_within_probe(scores: DataFrame, k: int) -> DataFrame:
 # Requires CTEs ``minutiae`` (template_id, k, x, y, theta, quality) and ``pairs``.
 EDGES_CTES = f"""
 edge_ends AS (
-  SELECT a.template_id, b.x - a.x AS dx, b.y - a.y AS dy, a.theta AS ta, b.theta AS tb
+  SELECT a.template_id, a.k AS start, b.x - a.x AS dx, b.y - a.y AS dy, a.theta AS ta, b.theta AS tb
   FROM minutiae a JOIN minutiae b ON a.template_id = b.template_id AND a.k <> b.k
   WHERE a.template_id IN (SELECT probe_id FROM pairs UNION SELECT gallery_id FROM pairs)
 ),
 edge_base AS (
-  SELECT template_id, round(sqrt(dx * dx + dy * dy))::INTEGER AS d,
+  SELECT template_id, start, round(sqrt(dx * dx + dy * dy))::INTEGER AS d,
          ((round(degrees(atan2(dy, dx)))::INTEGER % 360) + 360) % 360 AS phi, ta, tb
   FROM edge_ends WHERE dx * dx + dy * dy BETWEEN 1 AND {MAX_EDGE_SQ}
 ),
 edges AS (
-  SELECT template_id, d, phi, ((ta - phi) % 360 + 360) % 360 AS b1, ((tb - phi) % 360 + 360) % 360 AS b2
+  SELECT template_id, start, d, phi, ((ta - phi) % 360 + 360) % 360 AS b1, ((tb - phi) % 360 + 360) % 360 AS b2
   FROM edge_base
 )"""
 
@@ -239,16 +239,16 @@ edges AS (
 PAIR_SCORES_CTES = f"""
 distinct_pairs AS (SELECT DISTINCT probe_id, gallery_id FROM pairs),
 probe_side AS (
-  SELECT pr.probe_id, pr.gallery_id, e.d + o.o AS dd, e.phi, e.b1, e.b2
+  SELECT pr.probe_id, pr.gallery_id, e.start, e.d + o.o AS dd, e.phi, e.b1, e.b2
   FROM distinct_pairs pr JOIN edges e ON e.template_id = pr.probe_id,
        (SELECT unnest(range(-{D_TOL}, {D_TOL} + 1)) AS o) o
 ),
 gallery_side AS (
-  SELECT pr.probe_id, pr.gallery_id, e.d, e.phi, e.b1, e.b2
+  SELECT pr.probe_id, pr.gallery_id, e.start, e.d, e.phi, e.b1, e.b2
   FROM distinct_pairs pr JOIN edges e ON e.template_id = pr.gallery_id
 ),
 agreeing AS (
-  SELECT p.probe_id, p.gallery_id,
+  SELECT p.probe_id, p.gallery_id, p.start AS probe_k, g.start AS gallery_k,
          ((((g.phi - p.phi) % 360 + 360) % 360 + {BIN_OFFSET}) % 360) // {BIN_WIDTH} AS bin
   FROM probe_side p JOIN gallery_side g
     ON p.probe_id = g.probe_id AND p.gallery_id = g.gallery_id AND p.dd = g.d

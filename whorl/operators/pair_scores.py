@@ -28,7 +28,7 @@ BROADCAST_PROBES = 50_000
 
 
 def _edges(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
-    """Edges of every template, each in one direction: template, d, phi, b1, b2."""
+    """Edges of every template, each in one direction: template, d, phi, b1, b2 and both ends, counted over all minutiae."""
     sizes = pc.fill_null(pc.list_value_length(minutiae), 0).to_numpy().astype(np.int64)
     flat = minutiae.flatten()
     x, y, theta = (flat.field(name).to_numpy().astype(np.int64) for name in ("x", "y", "theta"))
@@ -43,7 +43,7 @@ def _edges(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
     d = np.rint(np.sqrt(square[near])).astype(np.int64)
     phi = np.rint(np.degrees(np.arctan2(dy[near], dx[near]))).astype(np.int64)
     short = lambda angles: (angles % 360).astype(np.int16)  # small numbers make the comparisons faster
-    return template[a], d, short(phi), short(theta[a] - phi), short(theta[b] - phi)
+    return template[a], d, short(phi), short(theta[a] - phi), short(theta[b] - phi), a, b
 
 
 def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,21 +51,30 @@ def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(gap, 360 - gap) <= ANGLE_TOL
 
 
-def pair_votes(probes: pa.Array, gallery: pa.Array) -> np.ndarray:
-    """Votes per pair and rotation bin for two columns of minutiae, each pair in one place of both."""
-    pair, d, phi, b1, b2 = _edges(probes)
-    # The probe has both directions of an edge, the gallery one: that counts half of all votes.
-    pair, d, phi = np.tile(pair, 2), np.tile(d, 2), np.concatenate([phi, (phi + 180) % 360])
-    b1, b2 = np.concatenate([b1, (b2 + 180) % 360]), np.concatenate([b2, (b1 + 180) % 360])
-    g_pair, g_d, g_phi, g_b1, g_b2 = _edges(gallery)
+def _probe_edges(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
+    """Edges in both directions. The gallery has one direction, so agreements count half of all votes."""
+    template, d, phi, b1, b2, a, b = _edges(minutiae)
+    return (np.tile(template, 2), np.tile(d, 2), np.concatenate([phi, (phi + 180) % 360]),
+            np.concatenate([b1, (b2 + 180) % 360]), np.concatenate([b2, (b1 + 180) % 360]),
+            np.concatenate([a, b]), np.concatenate([b, a]))
+
+
+def _gallery_edges(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
+    """Edges in one direction, in order of template and length."""
+    edges = _edges(minutiae)
+    order = np.argsort(edges[0] * 256 + edges[1])
+    return tuple(column[order] for column in edges)
+
+
+def _agreeing(probe: tuple[np.ndarray, ...], gallery: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Agreeing edges in portions: places in ``probe`` and ``gallery``, and the rotation bin."""
+    pair, d, phi, b1, b2 = probe[:5]
+    g_pair, g_d, g_phi, g_b1, g_b2 = gallery[:5]
     # Lengths stay far below 256, so one number orders edges by pair and length.
     g_key, key = g_pair * 256 + g_d, pair * 256 + d
-    order = np.argsort(g_key)
-    g_key, g_phi, g_b1, g_b2 = g_key[order], g_phi[order], g_b1[order], g_b2[order]
     first = np.searchsorted(g_key, key - D_TOL)
     count = np.searchsorted(g_key, key + D_TOL, "right") - first
     total = np.cumsum(count)
-    votes = np.zeros(len(probes) * BINS, np.int64)
     begin = 0
     while begin < len(key):
         done = total[begin - 1] if begin else 0
@@ -76,12 +85,47 @@ def pair_votes(probes: pa.Array, gallery: pa.Array) -> np.ndarray:
         agree = np.flatnonzero(_close(b1[p], g_b1[g]))
         agree = agree[_close(b2[p[agree]], g_b2[g[agree]])]
         p, g = p[agree], g[agree]
-        turn = ((g_phi[g] - phi[p]) % 360 + BIN_OFFSET) % 360 // BIN_WIDTH
-        votes += np.bincount(pair[p] * BINS + turn, minlength=len(votes))
+        yield p, g, ((g_phi[g] - phi[p]) % 360 + BIN_OFFSET) % 360 // BIN_WIDTH
         begin = end
+
+
+def _votes(probe: tuple[np.ndarray, ...], gallery: tuple[np.ndarray, ...], n_pairs: int) -> np.ndarray:
+    votes = np.zeros(n_pairs * BINS, np.int64)
+    for p, _, turn in _agreeing(probe, gallery):
+        votes += np.bincount(probe[0][p] * BINS + turn, minlength=len(votes))
     return votes.reshape(-1, BINS)
 
 
+def pair_votes(probes: pa.Array, gallery: pa.Array) -> np.ndarray:
+    """Votes per pair and rotation bin for two columns of minutiae, each pair in one place of both."""
+    return _votes(_probe_edges(probes), _gallery_edges(gallery), len(probes))
+
+
+def minutia_pairs(probe: pa.Array, gallery: pa.Array) -> np.ndarray:
+    """Corresponding minutiae of one pair: rows of probe place, gallery place and support.
+
+    Both arguments hold the minutiae of one template. Support is the number of agreements in
+    the fullest rotation bin (the lowest of equals) whose edges start at the two minutiae. A
+    combination stays if none of its probe minutia and none of its gallery minutia comes
+    before it by support, then places.
+    """
+    edges, g_edges = _probe_edges(probe), _gallery_edges(gallery)
+    best = _votes(edges, g_edges, 1)[0].argmax()
+    width = len(gallery.flatten())
+    support = np.zeros(len(probe.flatten()) * width, np.int64)
+    for p, g, turn in _agreeing(edges, g_edges):
+        p, g = p[turn == best], g[turn == best]
+        # The reversed edges agree as well: their ends are the starts of another agreement.
+        for end in (5, 6):
+            support += np.bincount(edges[end][p] * width + g_edges[end][g], minlength=len(support))
+    found = np.flatnonzero(support)
+    found = found[np.argsort(-support[found], kind="stable")]
+    p, g = found // max(width, 1), found % max(width, 1)
+    first = lambda places: np.isin(np.arange(len(places)), np.unique(places, return_index=True)[1])
+    keep = first(p) & first(g)
+    return np.stack([p[keep], g[keep], support[found[keep]]], axis=1)
+
+
 def _scores(probes: pa.Array, gallery: pa.Array) -> list[pa.Array]:
     """Score and number of agreements of every pair, taking so many pairs at once that memory stays bounded."""
     work = sum(pc.fill_null(pc.list_value_length(side), 0).to_numpy().astype(np.int64) ** 2 for side in (probes, gallery))
@@ -118,29 +162,68 @@ def score_rows(pairs: DataFrame) -> DataFrame:
     return pairs.select(*[f.name for f in kept], "probe_m", "gallery_m").mapInArrow(score, _with_scores(kept))
 
 
+def _listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
+    side = lambda name: with_m.select(F.col("template_id").alias(f"{name}_id"), F.col("m").alias(f"{name}_m"))
+    ids = spread(pairs.select("probe_id", "gallery_id").distinct(), "probe_id", "gallery_id")
+    return (ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
+            .select("probe_id", "gallery_id", "probe_m", "gallery_m"))
+
+
 def score_listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
     """Each distinct (probe_id, gallery_id) of ``pairs`` with score and n_agreements.
 
     ``with_m`` holds template_id and its minutiae ``m``. A pair with an unknown template scores 0.
     """
-    side = lambda name: with_m.select(F.col("template_id").alias(f"{name}_id"), F.col("m").alias(f"{name}_m"))
-    ids = spread(pairs.select("probe_id", "gallery_id").distinct(), "probe_id", "gallery_id")
-    return score_rows(ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
-                      .select("probe_id", "gallery_id", "probe_m", "gallery_m"))
+    return score_rows(_listed(pairs, with_m))
 
 
-def score_all(probes: DataFrame, gallery: DataFrame) -> DataFrame:
+def corresponding_minutiae(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
+    """Which minutiae of the two templates correspond, for each distinct (probe_id, gallery_id) of ``pairs``.
+
+    Returns probe_id, gallery_id, probe_k, gallery_k (places among the template's minutiae),
+    their positions and ``support`` (see ``minutia_pairs``). Pairs without agreement have no row.
+    """
+    listed = _listed(pairs, with_m)
+    found = T.StructField("found", T.ArrayType(T.ArrayType(T.LongType())))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probes, gallery = batch.column("probe_m"), batch.column("gallery_m")
+            rows = [minutia_pairs(probes.slice(k, 1), gallery.slice(k, 1)).tolist() for k in range(len(batch))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.list_(pa.int64())))],
+                                             [*batch.schema.names, "found"])
+
+    matched = listed.mapInArrow(match, T.StructType([*listed.schema.fields, found])).withColumn("found", F.explode("found"))
+    k, g = F.col("found")[0].cast("int"), F.col("found")[1].cast("int")
+    p_m, g_m = F.col("probe_m")[k], F.col("gallery_m")[g]
+    return matched.select("probe_id", "gallery_id", k.alias("probe_k"), g.alias("gallery_k"),
+                          p_m["x"].alias("probe_x"), p_m["y"].alias("probe_y"),
+                          g_m["x"].alias("gallery_x"), g_m["y"].alias("gallery_y"), F.col("found")[2].alias("support"))
+
+
+def score_all(probes: DataFrame, gallery: DataFrame, on: str | None = None) -> DataFrame:
     """Every probe against every gallery template: probe_id, gallery_id, score, n_agreements.
 
-    Both sides hold template_id and ``m``. The result is the product of the two groups by
-    definition. Probes are gathered in blocks of about ``BLOCK_PROBES``; few enough are sent to
-    all tasks, so the gallery is read in place.
+    Both sides hold template_id (of any type, such as a struct with the subject) and ``m``;
+    with ``on`` only templates equal in that column meet. The result is the product of the
+    two groups by definition. Probes are gathered in blocks of up to about ``BLOCK_PROBES``;
+    few enough are sent to all tasks, so the gallery is read in place.
     """
+    keys = [on] if on else []
     n = probes.count()
     block = F.pmod(F.xxhash64("template_id"), F.lit(1 + n // BLOCK_PROBES))
-    blocks = probes.groupBy(block.alias("block")).agg(F.collect_list(F.struct("template_id", "m")).alias("probes")).select("probes")
+    blocks = (probes.groupBy(*keys, block.alias("block")).agg(F.collect_list(F.struct("template_id", "m")).alias("probes"))
+              .select(*keys, "probes"))
+    # Scoring is far more work than its input's size tells, so the gallery is spread over all tasks first.
+    side = spread(gallery.select("template_id", "m", *keys))
     if n <= BROADCAST_PROBES:
         blocks = F.broadcast(blocks)
+    elif on:
+        # ``on`` may have few values: each is split over all tasks, and the blocks go to every part.
+        parts = int(gallery.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        side = side.withColumn("part", F.pmod(F.xxhash64("template_id"), F.lit(parts)))
+        blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
+        keys.append("part")
     ids = [T.StructField(name, side.schema["template_id"].dataType) for name, side in (("probe_id", probes), ("gallery_id", gallery))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,5 +236,5 @@ def score_all(probes: DataFrame, gallery: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block.field("template_id"), batch.column("template_id").take(one),
                                                   *_scores(block.field("m"), minutiae)], ["probe_id", "gallery_id", "score", "n_agreements"])
 
-    # Scoring is far more work than its input's size tells, so the gallery is spread over all tasks first.
-    return spread(gallery.select("template_id", "m")).crossJoin(blocks).mapInArrow(score, _with_scores(ids))
+    met = side.join(blocks, keys) if on else side.crossJoin(blocks)
+    return met.select("template_id", "m", "probes").mapInArrow(score, _with_scores(ids))
