@@ -38,6 +38,7 @@ TRACE_STEPS = 7          # skeleton pixels followed from a minutia to find its d
 EDGE_MARGIN = 6          # minutiae this close to the image border are dropped
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_END = b"\x00\x00\x00\x00IEND\xaeB`\x82"
 
 
 class ImageError(ValueError):
@@ -78,6 +79,8 @@ def decode_png(data: bytes | None) -> np.ndarray:
     data = bytes(data)
     if not data.startswith(PNG_SIGNATURE):
         raise ImageError("not a PNG")
+    if not data.endswith(PNG_END):
+        raise ImageError("truncated PNG")
     pos, header, idat = 8, None, []
     while pos + 8 <= len(data):
         (size,) = struct.unpack(">I", data[pos:pos + 4])

@@ -36,7 +36,10 @@ def fit_pattern_model(data: DataFrame) -> tuple[PipelineModel, DataFrame]:
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", **FOREST)
     model = Pipeline(stages=[indexer, forest]).fit(rows.where(~F.col("held_out")))
     named = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=model.stages[0].labels)
-    predictions = named.transform(model.transform(rows.where(F.col("held_out"))))
+    # Only the forest predicts: held-out rows may have a class that no training row has. The copy
+    # leaves out the training summary, whose session can't be sent to tasks after an observed write.
+    forest_model = model.stages[1].copy()
+    predictions = named.transform(forest_model.transform(rows.where(F.col("held_out"))))
     return model, predictions.select("image_id", "pattern_class", "predicted_class")
 
 

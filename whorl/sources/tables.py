@@ -63,6 +63,17 @@ LEGACY_CELLS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# Prints that examiners classified and marked by hand, to measure extraction with.
+STUDY_PRINTS = T.StructType([
+    T.StructField("print_id", T.LongType()),
+    T.StructField("finger_id", T.LongType()),
+    T.StructField("impression", T.IntegerType()),
+    T.StructField("pattern_class", T.StringType()),
+    T.StructField("marks", T.ArrayType(T.StructType([
+        T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())]))),
+    T.StructField("content", T.BinaryType()),
+])
+
 STATIONS = T.StructType([
     T.StructField("station", T.StringType()),
     T.StructField("site", T.StringType()),
@@ -101,6 +112,7 @@ SCHEMAS = {
     "verify_requests": VERIFY_REQUESTS,
     "legacy_cells": LEGACY_CELLS,
     "stations": STATIONS,
+    "study_prints": STUDY_PRINTS,
     "images": IMAGES,
     "groups": GROUPS,
     "scores": SCORES,
