@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whorl.operators import grouping, searches
+from whorl.operators import grouping, print_index, searches
 from whorl.operators.grouping import groups_cte
 from whorl.operators.matching import EDGES_CTES, PAIR_SCORES_CTES
 from whorl.operators.score_updates import EMPTY, STORED, updated_scores
 from whorl.operators.templates import MINUTIAE_CTES, TEMPLATE_COLUMNS, with_minutiae
 from whorl.plans.common import log, output_dir, templates_current, write_observed
 from whorl.plans.extraction import run_extraction
-from whorl.sources.tables import path_exists, read_table, table_path
+from whorl.sources.tables import path_exists, read_table, replace_table, table_path
 from whorl.sources.versions import has_version, read_version, write_version
 
 DEFAULT_GROUPS = dict(probe_name="probe", probe_fraction=0.001,
@@ -221,13 +221,25 @@ def identity_clusters(spark: SparkSession, root: str, threshold: int = 40) -> Da
                                       threshold=threshold)
 
 
-def approx_identify(spark: SparkSession, root: str, k: int = 10, candidates: int = 50) -> DataFrame:
-    """Pruned search of the default probes against every usable current template."""
+def approx_identify(spark: SparkSession, root: str, k: int = 10, index: str | None = None) -> DataFrame:
+    """Search the default probes among all usable current templates, scoring only likely ones.
+
+    ``index`` is a folder that ``build_print_index`` wrote for these templates; without it
+    the index is built first.
+    """
     current = templates_current(spark, root)
     groups = grouping.make_groups(current, **DEFAULT_GROUPS)
     probes = searches.group_side(groups, current, "probe", [])
     gallery = with_minutiae(current.where(F.col("xyt").isNotNull()), ["template_id"])
-    return searches.approx_identify(probes, gallery, k, candidates)
+    stored = spark.read.parquet(index) if index else build_print_index(spark, root)
+    return print_index.approx_identify(probes, gallery, stored, k)
+
+
+def build_print_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the search index of all usable current templates to ``<out>/print_index.parquet``."""
+    out = output_dir(spark, out, "print_index")
+    gallery = with_minutiae(templates_current(spark, root).where(F.col("xyt").isNotNull()), ["template_id"])
+    return replace_table(print_index.index_templates(gallery), table_path(out, "print_index"))
 
 
 # Reference SQL (DuckDB) for the tests, over the input tables.
