@@ -1,6 +1,7 @@
 """Comparisons of whole people and the evidence of matches, against their reference SQL."""
 
 from compare import assert_same, data_dir
+from whorl.operators import persons as operator
 from whorl.operators.pair_scores import score_all
 from whorl.operators.templates import current_templates, with_minutiae
 from whorl.plans import persons
@@ -15,6 +16,15 @@ def test_people_are_found_over_all_fingers(spark):
     assert_same(found, root, persons.IDENTIFY_PERSONS_SQL.replace("< 0.001 *", "< 0.1 *"))
 
 
+def test_people_in_many_blocks(spark, monkeypatch):
+    current = current_templates(read_table(spark, data_dir("sf0.001"), "templates"))
+    probes = current.where("finger = 1").select("template_id")
+    whole = sorted(operator.identify_persons(probes, current, 3).collect())
+    monkeypatch.setattr(operator, "BLOCK_SEARCHED", 20)
+    monkeypatch.setattr(operator, "BLOCK_PEOPLE", 30)
+    assert whole and whole == sorted(operator.identify_persons(probes, current, 3).collect())
+
+
 def test_misfiled_fingers(spark):
     assert_same(persons.misfiled_fingers(spark, data_dir("sf0.001")), data_dir("sf0.001"), persons.MISFILED_FINGERS_SQL)
 

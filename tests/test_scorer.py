@@ -117,6 +117,12 @@ def test_work_beyond_one_chunk_and_unknown_templates(spark, templates, monkeypat
     assert [r.score for r in unknown] == [0, 0]
 
 
+def test_scoring_is_dealt_out_over_all_tasks(spark, templates):
+    side = _with_m(spark, templates).coalesce(1)
+    pairs = side.select("template_id", F.col("m").alias("probe_m"), F.col("m").alias("gallery_m"))
+    assert pair_scores.score_rows(pairs).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_score_ignores_rotation_and_translation(spark, templates):
     by_id = dict(templates)
     pdf = spark.createDataFrame([(0, 0), (0, 10), (0, 11), (1, 13)], "probe_id bigint, gallery_id bigint")
