@@ -162,3 +162,12 @@ def test_explode_keeps_odd_lines_exactly(spark):
     df = spark.createDataFrame([(1, text + "\n")], "template_id bigint, xyt string")
     got = [(r.k, r.x, r.y, r.theta, r.quality) for r in explode_minutiae(df).orderBy("k").collect()]
     assert got == [(0, 10, 20, 30, 40), (1, 5, 7, 359, 100), (2, 0, 0, 0, 0), (3, 1, 2, 3, 4)]
+
+
+def test_minutiae_of_many_pairs_match_at_once(spark, templates):
+    m = {r.template_id: [(e.x * 512 + e.y) * 512 + e.theta for e in r.m] for r in _with_m(spark, templates).collect()}
+    pairs = [(0, 0), (0, 10), (0, 4), (4, 0), (4, 4), (1, 12), (1, 13), (3, 1), (0, 11)]
+    column = lambda ids: pa.array([m[i] for i in ids], pa.list_(pa.int32()))
+    alone = [[k, *row[1:]] for k, (p, g) in enumerate(pairs) for row in pair_scores.minutia_pairs(column([p]), column([g])).tolist()]
+    together = pair_scores.minutia_pairs(column([p for p, _ in pairs]), column([g for _, g in pairs])).tolist()
+    assert together == alone and {row[0] for row in together} == {0, 1, 5, 6, 8}

@@ -23,6 +23,8 @@ from whorl.operators.matching import ANGLE_TOL, BIN_OFFSET, BIN_WIDTH, D_TOL, MA
 BINS = 360 // BIN_WIDTH
 # Minutia pairs and edge combinations that a task holds at once.
 CHUNK = 500_000
+# What a pair counts for besides its minutia pairs: its room in the index.
+PAIR = 1000
 # Templates of a block, and the most probes sent to every task with their minutiae.
 BLOCK_PROBES = 500
 BLOCK_GALLERY = 1000
@@ -50,9 +52,14 @@ def _is_packed(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType.elementType, T.IntegerType)
 
 
+def _sizes(minutiae: pa.Array) -> np.ndarray:
+    """Number of minutiae per template, 0 for null."""
+    return pc.fill_null(pc.list_value_length(minutiae), 0).to_numpy().astype(np.int64)
+
+
 def _places(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
     """Number of minutiae per template, and x, y and theta of all, from packed or plain minutiae."""
-    sizes = pc.fill_null(pc.list_value_length(minutiae), 0).to_numpy().astype(np.int64)
+    sizes = _sizes(minutiae)
     flat = minutiae.flatten()
     if pa.types.is_struct(flat.type):
         return sizes, *(flat.field(name).to_numpy().astype(np.int32) for name in ("x", "y", "theta"))
@@ -64,11 +71,12 @@ def _edges(minutiae: pa.Array) -> tuple[np.ndarray, ...]:
     """Edges of every template, each in one direction: template, d, phi, b1, b2 and both ends, counted over all minutiae."""
     sizes, x, y, theta = _places(minutiae)
     theta = theta.astype(np.int16)  # small numbers make the comparisons faster
-    template = np.repeat(np.arange(len(sizes)), sizes)
-    after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(x)) - 1  # minutiae that follow in the same template
-    a = np.repeat(np.arange(len(x)), after)
-    b = np.arange(len(a)) + np.repeat(np.arange(len(x)) + 1 - (np.cumsum(after) - after), after)
-    dx, dy = x[b] - x[a], y[b] - y[a]
+    template = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    place = np.arange(len(x), dtype=np.int32)
+    after = np.repeat(np.cumsum(sizes), sizes) - place - 1  # minutiae that follow in the same template
+    a = np.repeat(place, after)
+    b = np.arange(len(a), dtype=np.int32) + np.repeat((place + 1 - (np.cumsum(after) - after)).astype(np.int32), after)
+    dx, dy = x[b] - np.repeat(x, after), y[b] - np.repeat(y, after)
     square = dx * dx + dy * dy
     near = np.flatnonzero((square >= 1) & (square <= MAX_EDGE_SQ))
     a, b = a[near], b[near]
@@ -148,13 +156,37 @@ class _Index:
             yield p, g, _TURN[g_phi[g] - phi[p]]
 
 
+def _runs(minutiae: pa.Array) -> np.ndarray:
+    """Whether each template differs from the one before it."""
+    sizes, x, y, theta = _places(minutiae)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    before = np.maximum(np.arange(len(row)) - sizes[row], 0)
+    other = (x != x[before]) | (y != y[before]) | (theta != theta[before])
+    return (np.bincount(row[other], minlength=len(sizes)) > 0) | (np.diff(sizes, prepend=-1) != 0)
+
+
+def _met(probes: pa.Array, gallery: pa.Array) -> tuple[np.ndarray, tuple[np.ndarray, ...], _Index]:
+    """Each pair's place among the different probes, the edges of these, and an index of the gallery's.
+
+    Each pair stands in one place of both columns. A probe that stands in several places in a
+    row is looked up once among the edges of all its gallery templates.
+    """
+    new = _runs(probes)
+    run = np.cumsum(new) - 1
+    edges, other = _probe_edges(probes.take(pa.array(np.flatnonzero(new)))), _edges(gallery)
+    return run, edges, _Index(run[other[0]], int(new.sum()), other, 45)
+
+
+def _votes(n: int, edges: tuple[np.ndarray, ...], index: _Index) -> np.ndarray:
+    votes = np.zeros(n * BINS, np.int64)
+    for _, g, turn in index.agreeing(edges[0], edges):
+        votes += np.bincount(index.edges[0][g] * BINS + turn, minlength=len(votes))
+    return votes.reshape(-1, BINS)
+
+
 def pair_votes(probes: pa.Array, gallery: pa.Array) -> np.ndarray:
     """Votes per pair and rotation bin for two columns of minutiae, each pair in one place of both."""
-    edges, other = _probe_edges(probes), _edges(gallery)
-    votes = np.zeros(len(probes) * BINS, np.int64)
-    for p, _, turn in _Index(other[0], len(probes), other, 90).agreeing(edges[0], edges):
-        votes += np.bincount(edges[0][p] * BINS + turn, minlength=len(votes))
-    return votes.reshape(-1, BINS)
+    return _votes(len(probes), *_met(probes, gallery)[1:])
 
 
 def product_votes(probes: pa.Array, gallery: pa.Array) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
@@ -163,7 +195,7 @@ def product_votes(probes: pa.Array, gallery: pa.Array) -> Iterator[tuple[int, in
     The votes are an array by probe, gallery template and rotation bin. The gallery's edges are
     indexed once for all probes.
     """
-    sizes, other_sizes = (pc.fill_null(pc.list_value_length(side), 0).to_numpy().astype(np.int64) for side in (probes, gallery))
+    sizes, other_sizes = _sizes(probes), _sizes(gallery)
     for g_begin, g_end in _portions(other_sizes ** 2 + 1, 10 * CHUNK):
         other = _edges(gallery.slice(g_begin, g_end - g_begin))
         index = _Index(np.zeros(len(other[0]), np.int64), 1, other, 12)
@@ -176,37 +208,48 @@ def product_votes(probes: pa.Array, gallery: pa.Array) -> Iterator[tuple[int, in
             yield begin, end, g_begin, g_end, votes.reshape(end - begin, n, BINS)
 
 
-def minutia_pairs(probe: pa.Array, gallery: pa.Array) -> np.ndarray:
-    """Corresponding minutiae of one pair: rows of probe place, gallery place and support.
+def minutia_pairs(probes: pa.Array, gallery: pa.Array) -> np.ndarray:
+    """Corresponding minutiae of each pair: rows of pair, probe place, gallery place and support.
 
-    Both arguments hold the minutiae of one template. Support is the number of agreements in
-    the fullest rotation bin (the lowest of equals) whose edges start at the two minutiae. A
-    combination stays if none of its probe minutia and none of its gallery minutia comes
-    before it by support, then places.
+    Support is the number of agreements in the pair's fullest rotation bin (the lowest of
+    equals) whose edges start at the two minutiae. A combination stays if none of its probe
+    minutia and none of its gallery minutia comes before it by support, then places.
     """
-    edges, other = _probe_edges(probe), _edges(gallery)
-    index = _Index(other[0], 1, other, 90)
-    best = pair_votes(probe, gallery)[0].argmax()
-    width = len(gallery.flatten())
-    support = np.zeros(len(probe.flatten()) * width, np.int64)
+    run, edges, index = _met(probes, gallery)
+    best = _votes(len(probes), edges, index).argmax(axis=1)
+    size, width = _sizes(probes), _sizes(gallery)
+    # Ends of edges count over all minutiae; a pair's combinations lie together.
+    p_first = (np.cumsum(size * _runs(probes)) - size)[np.searchsorted(run, run)]
+    g_first = np.cumsum(width) - width
+    room = np.cumsum(size * width)
+    begin = room - size * width
+    support = np.zeros(int(room[-1]) if len(room) else 0, np.int64)
     for p, g, turn in index.agreeing(edges[0], edges):
-        p, g = p[turn == best], g[turn == best]
+        pair = index.edges[0][g]
+        p, g, pair = (places[turn == best[pair]] for places in (p, g, pair))
         # The reversed edges agree as well: their ends are the starts of another agreement.
         for end in (5, 6):
-            support += np.bincount(edges[end][p] * width + index.edges[end][g], minlength=len(support))
+            at = begin[pair] + (edges[end][p] - p_first[pair]) * width[pair] + index.edges[end][g] - g_first[pair]
+            support += np.bincount(at, minlength=len(support))
     found = np.flatnonzero(support)
-    found = found[np.argsort(-support[found], kind="stable")]
-    p, g = found // max(width, 1), found % max(width, 1)
+    pair = np.searchsorted(room, found, "right")
+    order = np.lexsort((-support[found], pair))
+    found, pair = found[order], pair[order]
+    p, g = (found - begin[pair]) // width[pair], (found - begin[pair]) % width[pair]
     first = lambda places: np.isin(np.arange(len(places)), np.unique(places, return_index=True)[1])
-    keep = first(p) & first(g)
-    return np.stack([p[keep], g[keep], support[found[keep]]], axis=1)
+    keep = first(np.cumsum(size)[pair] - size[pair] + p) & first(g_first[pair] + g)
+    return np.stack([pair[keep], p[keep], g[keep], support[found[keep]]], axis=1)
+
+
+def _shares(probes: pa.Array, gallery: pa.Array) -> Iterator[tuple[int, int]]:
+    """Begin and end of runs of pairs that may be compared at once, so that memory stays bounded."""
+    return _portions(_sizes(gallery) ** 2 + np.where(_runs(probes), _sizes(probes) ** 2, 0) + PAIR, CHUNK)
 
 
 def _scores(probes: pa.Array, gallery: pa.Array) -> list[pa.Array]:
-    """Score and number of agreements of every pair, taking so many pairs at once that memory stays bounded."""
-    work = sum(pc.fill_null(pc.list_value_length(side), 0).to_numpy().astype(np.int64) ** 2 for side in (probes, gallery))
+    """Score and number of agreements of every pair."""
     scores, agreements = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for begin, end in _portions(work, CHUNK):
+    for begin, end in _shares(probes, gallery):
         votes = pair_votes(probes.slice(begin, end - begin), gallery.slice(begin, end - begin))
         scores.append(votes.max(axis=1))
         agreements.append(2 * votes.sum(axis=1))
@@ -223,6 +266,13 @@ def score_rows(pairs: DataFrame) -> DataFrame:
     Null minutiae count as none; without an agreement both numbers are 0. Scoring is far more
     work than the size of its input tells, so the rows are dealt out evenly over all tasks first.
     """
+    names = [f.name for f in pairs.schema.fields if f.name not in ("probe_m", "gallery_m")]
+    small = pairs.select(*names, *[(name if _is_packed(pairs, name) else packed(name).alias(name)) for name in ("probe_m", "gallery_m")])
+    return _scored(spread(small, *names))
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    """``score_rows`` where the rows stand."""
     kept = [f for f in pairs.schema.fields if f.name not in ("probe_m", "gallery_m")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,16 +281,14 @@ def score_rows(pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, *_scores(batch.column("probe_m"), batch.column("gallery_m"))],
                                              [*[f.name for f in kept], "score", "n_agreements"])
 
-    names = [f.name for f in kept]
-    small = pairs.select(*names, *[(name if _is_packed(pairs, name) else packed(name).alias(name)) for name in ("probe_m", "gallery_m")])
-    return spread(small, *names).mapInArrow(score, _with_scores(kept))
+    return pairs.mapInArrow(score, _with_scores(kept))
 
 
 def _listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
     side = lambda name: with_m.select(F.col("template_id").alias(f"{name}_id"), packed("m").alias(f"{name}_m"))
     ids = pairs.select("probe_id", "gallery_id").distinct()
-    return (ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
-            .select("probe_id", "gallery_id", "probe_m", "gallery_m"))
+    return spread(ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
+                  .select("probe_id", "gallery_id", "probe_m", "gallery_m"), "probe_id", "gallery_id")
 
 
 def score_listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
@@ -248,7 +296,7 @@ def score_listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
 
     ``with_m`` holds template_id and its minutiae ``m``. A pair with an unknown template scores 0.
     """
-    return score_rows(_listed(pairs, with_m))
+    return _scored(_listed(pairs, with_m))
 
 
 def corresponding_minutiae(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
@@ -257,15 +305,18 @@ def corresponding_minutiae(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
     Returns probe_id, gallery_id, probe_k, gallery_k (places among the template's minutiae),
     their positions and ``support`` (see ``minutia_pairs``). Pairs without agreement have no row.
     """
-    listed = spread(_listed(pairs, with_m), "probe_id", "gallery_id")
+    listed = _listed(pairs, with_m)
     found = T.StructField("found", T.ArrayType(T.ArrayType(T.LongType())))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             probes, gallery = batch.column("probe_m"), batch.column("gallery_m")
-            rows = [minutia_pairs(probes.slice(k, 1), gallery.slice(k, 1)).tolist() for k in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.list_(pa.int64())))],
-                                             [*batch.schema.names, "found"])
+            for begin, end in _shares(probes, gallery):
+                part = batch.slice(begin, end - begin)
+                rows = minutia_pairs(part.column("probe_m"), part.column("gallery_m"))
+                ends = np.searchsorted(rows[:, 0], np.arange(len(part) + 1)).astype(np.int32)
+                three = pa.ListArray.from_arrays(np.arange(0, 3 * len(rows) + 1, 3, dtype=np.int32), rows[:, 1:].ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, three)], [*part.schema.names, "found"])
 
     matched = listed.mapInArrow(match, T.StructType([*listed.schema.fields, found])).withColumn("found", F.explode("found"))
     k, g = F.col("found")[0].cast("int"), F.col("found")[1].cast("int")
