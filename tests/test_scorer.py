@@ -171,3 +171,14 @@ def test_minutiae_of_many_pairs_match_at_once(spark, templates):
     alone = [[k, *row[1:]] for k, (p, g) in enumerate(pairs) for row in pair_scores.minutia_pairs(column([p]), column([g])).tolist()]
     together = pair_scores.minutia_pairs(column([p for p, _ in pairs]), column([g for _, g in pairs])).tolist()
     assert together == alone and {row[0] for row in together} == {0, 1, 5, 6, 8}
+
+
+def test_pairs_of_a_probe_are_scored_in_a_row(spark, templates, monkeypatch):
+    monkeypatch.setattr(pair_scores, "PROBE_PAIRS", 3)
+    ids = [i for i, _ in templates]
+    pairs = spark.createDataFrame([(p, g) for g in ids for p in ids], "probe_id bigint, gallery_id bigint")
+    tasks = pair_scores._listed(pairs, _with_m(spark, templates)).select("probe_id").rdd.glom().collect()
+    probes = [[r.probe_id for r in rows] for rows in tasks]
+    assert all(rows == sorted(rows) for rows in probes) and sum(map(len, probes)) == len(ids) ** 2
+    # A probe with many pairs is dealt out over several tasks.
+    assert any(sum(i in rows for rows in probes) > 1 for i in ids)

@@ -14,7 +14,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ PAIR = 1000
 BLOCK_PROBES = 500
 BLOCK_GALLERY = 1000
 BROADCAST_PROBES = 50_000
+# Listed pairs of one probe that stay in one task.
+PROBE_PAIRS = 1000
 # Scored pairs that a task hands back at once.
 ROWS = 10_000
 
@@ -285,10 +287,20 @@ def _scored(pairs: DataFrame) -> DataFrame:
 
 
 def _listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
-    side = lambda name: with_m.select(F.col("template_id").alias(f"{name}_id"), packed("m").alias(f"{name}_m"))
-    ids = pairs.select("probe_id", "gallery_id").distinct()
-    return spread(ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
-                  .select("probe_id", "gallery_id", "probe_m", "gallery_m"), "probe_id", "gallery_id")
+    """The distinct pairs with both templates' minutiae, dealt out over all tasks and each probe's pairs in a row.
+
+    A probe with very many pairs is dealt out in parts of ``PROBE_PAIRS``. The minutiae are
+    parsed once for both sides. They are far larger than the planner expects, so they are
+    never sent whole to every task.
+    """
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    templates = with_m.select("template_id", packed("m").alias("m")).repartition(n, "template_id")
+    side = lambda name: templates.select(F.col("template_id").alias(f"{name}_id"), F.col("m").alias(f"{name}_m")).hint("merge")
+    place = F.row_number().over(Window.partitionBy("probe_id").orderBy("gallery_id"))
+    ids = pairs.select("probe_id", "gallery_id").distinct().withColumn("part", F.floor(place / PROBE_PAIRS))
+    return (ids.join(side("probe"), "probe_id", "left").join(side("gallery"), "gallery_id", "left")
+            .repartition(n, F.xxhash64("probe_id", "part")).sortWithinPartitions("probe_id")
+            .select("probe_id", "gallery_id", "probe_m", "gallery_m"))
 
 
 def score_listed(pairs: DataFrame, with_m: DataFrame) -> DataFrame:
