@@ -1,5 +1,7 @@
 """A fitted model finds personal data that no base pattern knows."""
 
+from whorl.llm import pii
+from whorl.llm.boosted_trees import BoostedTrees
 from whorl.llm.pii import fit_span_model, redact
 
 
@@ -13,3 +15,15 @@ def test_fitted_model_adds_other_formats_and_leaves_other_numbers(spark):
         redacted = redact(docs, fit_span_model(training)).where("doc_id >= 200").orderBy("doc_id")
         kinds = ["PHONE", "EMAIL", "PHONE", "PHONE", "PHONE", "CARD"]
         assert [r.text for r in redacted.collect()] == [f"see [{k}] there" for k in kinds] + [f"see {t} there" for t in others]
+
+
+def test_model_learns_from_every_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "fit_trees", lambda rows, **options: seen.append(rows) or BoostedTrees([]))
+    # Made-up texts: each has one key, of the same format, that is no personal data.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('key ab', 100000000 + id, 'cd') AS text")
+    monkeypatch.setattr(pii, "stored", lambda df, name: seen.append(df.cache()) or df)
+    fit_span_model(docs)
+    counted = [df for df in seen if "n" in df.columns][0]
+    assert counted.where("label = 0 AND f[1] = 9").agg({"n": "sum"}).first()[0] >= 30_000
+    assert counted.where("label = 0 AND f[1] = 9").count() < 1_000
