@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from whorl.operators import matching as mt
 from whorl.operators import pair_scores
-from whorl.operators.pair_scores import score_all, score_listed
+from whorl.operators.pair_scores import score_all, score_candidates, score_listed
 from whorl.operators.templates import explode_minutiae, with_minutiae
 
 
@@ -103,6 +103,18 @@ def test_block_votes_equal_listed_pairs(spark, templates):
     assert len(whole) == len(ids) ** 2 and {k: v for k, v in whole.items() if v} == block == listed == forced
 
 
+def test_candidates_in_blocks_equal_listed_pairs(spark, templates, monkeypatch):
+    monkeypatch.setattr(pair_scores, "BLOCK_PROBES", 2)
+    monkeypatch.setattr(pair_scores, "BLOCK_GALLERY", 3)
+    side = _with_m(spark, templates)
+    ids = [i for i, _ in templates]
+    # Some pairs only, one of them twice, and a gallery template that isn't there.
+    pairs = [(p, g) for p in ids for g in ids if (p + g) % 3] + [(0, 10), (0, 10), (0, 99)]
+    pdf = spark.createDataFrame(pairs, "probe_id bigint, gallery_id bigint")
+    got = [tuple(r) for r in score_candidates(pdf, side, side).collect()]
+    assert len(got) == len(set(pairs)) and sorted(got) == sorted(tuple(r) for r in score_listed(pdf, side).collect())
+
+
 def test_work_beyond_one_chunk_and_unknown_templates(spark, templates, monkeypatch):
     side = _with_m(spark, templates)
     pairs = spark.createDataFrame([(0, 10), (1, 12), (1, 99), (None, 1)], "probe_id bigint, gallery_id bigint")
