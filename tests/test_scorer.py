@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from whorl.operators import matching as mt
 from whorl.operators import pair_scores
 from whorl.operators.pair_scores import score_all, score_candidates, score_listed
+from whorl.operators.searches import rank_identification
 from whorl.operators.templates import explode_minutiae, with_minutiae
 
 
@@ -194,3 +195,23 @@ def test_pairs_of_a_probe_are_scored_in_a_row(spark, templates, monkeypatch):
     assert all(rows == sorted(rows) for rows in probes) and sum(map(len, probes)) == len(ids) ** 2
     # A probe with many pairs is dealt out over several tasks.
     assert any(sum(i in rows for rows in probes) > 1 for i in ids)
+
+
+def test_ranks_come_from_one_pass_over_the_scores(spark):
+    # Made-up people: 1 and 2 have two prints of a finger, 3 has one.
+    current = spark.createDataFrame([(10, 1, 1), (11, 1, 1), (20, 2, 1), (21, 2, 1), (30, 3, 1)],
+                                    "template_id long, subject_id long, finger int")
+    rows = [(10, 10, 99), (10, 11, 50), (10, 20, 50), (10, 21, 49), (10, 30, 60),  # rank 3
+            (20, 10, 5), (20, 21, 70), (20, 30, 69),  # rank 1
+            (30, 10, 80), (30, 30, 99)]  # no mate
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    scores = spark.createDataFrame(rows, "probe_id long, gallery_id long, score int")
+    got = rank_identification(scores.mapInArrow(counted, scores.schema), current).orderBy("r").collect()
+    assert [tuple(r) for r in got] == [(r, 0.5 if r < 3 else 1.0, 2) for r in range(1, 11)]
+    assert read.value == len(rows)
