@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from whorl.llm import jaccard_join, repeated_text
+from whorl.llm import jaccard_join, jobs, repeated_text
 from whorl.llm.decontamination import benchmark_windows, contamination, proximity_matches
 from whorl.llm.licenses import find_licenses, known_licenses
 from whorl.llm.mixing import mix_sources
@@ -74,6 +74,15 @@ def test_repeat_removal_equals_counting_all_strings(spark, monkeypatch, max_clas
     assert {r[0]: tuple(r)[1:] for r in repeated_text.remove_repeats(documents(spark, TEXTS)).collect()} == expected
 
 
+def test_repeat_removal_gives_the_text_that_stays(spark, tmp_path):
+    shared = BASE[:500]
+    texts = [f"before {shared}é after", f"{shared}è", "nothing shared", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.n_removed) for r in jobs.repeat_removal(spark, str(tmp_path)).collect()}
+    # Both accented letters begin with the same byte, which goes with the shared string.
+    assert got == {0: ("before \ufffd after", 501), 1: ("\ufffd", 501), 2: ("nothing shared", 0), 3: ("", 0)}
+
+
 def test_contamination_equals_phrase_search(spark):
     words = BASE.split(" ")
     items = [(1, " ".join(words[10:30])), (2, "Short item"), (3, ""), (None, "no id here"), (10, " ".join(words[10:20])), (4, None)]
